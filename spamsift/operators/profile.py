@@ -387,3 +387,20 @@ def pattern_flags_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_phone_flags_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_phone_flags(read_table(spark, data_dir, "spam_reviews"), ["id"])
+
+
+def label_summary(df: DataFrame, label_col: str = "is_spam", text_col: str = "message") -> DataFrame:
+    """How flagged messages differ from normal ones: per label, the row count,
+    length statistics and the share of messages with each pattern flag."""
+    s = with_sizes(df.select(label_col, text_col), text_col)
+    return (s.filter(F.col(label_col).isNotNull()).groupBy(label_col)
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.avg("length").alias("length_mean"),
+                 F.stddev_samp("length").alias("length_std"),
+                 F.median("length").cast("double").alias("length_median"),
+                 *[F.avg(F.col(f).cast("double")).alias(f"{f[4:]}_rate")
+                   for f in ("has_url", "has_phone", "has_email")]))
+
+
+def label_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_summary(read_table(spark, data_dir, "sms_train"))
