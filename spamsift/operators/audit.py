@@ -424,3 +424,88 @@ def merge_verdicts(spark: SparkSession, calls: DataFrame, table_path: str,
 def merge_verdicts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     from spamsift.session import run_dir
     return merge_verdicts(spark, _calls(spark, data_dir), os.path.join(run_dir(spark, "merge_verdicts"), "verdicts"))
+
+
+# ---- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+_OK = "(error IS NULL AND reply IS NOT NULL)"
+_VERDICT = (f"CASE WHEN NOT {_OK} THEN '판정 불가' WHEN contains(reply, '판정: 스팸') THEN '스팸' "
+            "WHEN contains(reply, '판정: 비스팸') THEN '비스팸' ELSE '판정 불확실' END")
+_AFTER = "substr(reply, strpos(reply, '판정 근거: ') + 7)"
+_REASON = (f"CASE WHEN NOT {_OK} THEN 'API 오류: ' || coalesce(error, '') "
+           f"WHEN strpos(reply, '판정 근거: ') > 0 THEN "
+           f"regexp_replace(split_part({_AFTER}, chr(10) || chr(10), 1), '^{P.WS}+|{P.WS}+$', '', 'g') "
+           "ELSE '판정 근거를 찾을 수 없음' END")
+_FINAL = f"""
+WITH calls AS (SELECT *, {_VERDICT} AS verdict, {_REASON} AS reason, {_OK}::INT AS ok FROM judge_replies),
+final AS (SELECT review_id AS id, call_id, attempt, verdict, reason, requested_at AT TIME ZONE 'UTC' AS judged_at
+          FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ok DESC, attempt DESC, call_id DESC) AS r
+                FROM calls) WHERE r = 1),
+judged AS (SELECT r.*, f.verdict, f.reason, f.judged_at FROM spam_reviews r JOIN final f USING (id))
+"""
+_NOTE = ("CASE WHEN note IS NULL OR note = '' THEN 'LLM 판정: ' || verdict || ' - ' || "
+         "CASE WHEN length(reason) > 50 THEN substr(reason, 1, 50) || '...' ELSE reason END ELSE note END")
+_BIN_H = "CASE WHEN {c} IS NULL THEN NULL WHEN {c} IN ('비스팸', '정상') THEN 0 ELSE 1 END"
+_BIN_V = "CASE WHEN verdict = '비스팸' THEN 0 WHEN verdict = '스팸' THEN 1 END"
+
+PARSE_VERDICTS_SQL = f"SELECT call_id, review_id, {_VERDICT} AS verdict, {_REASON} AS reason FROM judge_replies"
+
+JUDGE_SUMMARY_SQL = f"""
+SELECT verdict, count(*)::BIGINT AS calls, avg(latency_s) AS mean_latency_s
+FROM (SELECT {_VERDICT} AS verdict, latency_s FROM judge_replies) GROUP BY ROLLUP (verdict)
+"""
+
+RESUME_JUDGING_SQL = f"""
+SELECT DISTINCT id FROM spam_reviews
+WHERE id NOT IN (SELECT review_id FROM judge_replies WHERE {_OK})
+"""
+
+JUDGE_ALL_JOB_SQL = _FINAL + f"""
+SELECT id, human_label, message, verdict, reason, judged_at, {_NOTE} AS note FROM judged
+"""
+
+BACKFILL_NOTE_SQL = _FINAL + f"SELECT id, {_NOTE} AS note FROM judged"
+
+LABEL_AGREEMENT_SQL = _FINAL + f"""
+SELECT 'model_human' AS pair, 'raw' AS kind, count(*)::BIGINT AS rows,
+       count_if(coalesce(model_label = human_label, false))::BIGINT AS matches FROM spam_reviews
+UNION ALL
+SELECT 'model_human', 'binary', count(*)::BIGINT,
+       count_if(coalesce(({_BIN_H.format(c='model_label')}) = ({_BIN_H.format(c='human_label')}), false))::BIGINT
+FROM spam_reviews
+UNION ALL
+SELECT 'judge_human', 'raw', count(*)::BIGINT, count_if(coalesce(verdict = human_label, false))::BIGINT FROM judged
+UNION ALL
+SELECT 'judge_human', 'binary', count(*)::BIGINT,
+       count_if(coalesce(({_BIN_V}) = ({_BIN_H.format(c='human_label')}), false))::BIGINT FROM judged
+UNION ALL
+SELECT 'judge_model', 'raw', count(*)::BIGINT, count_if(coalesce(verdict = model_label, false))::BIGINT FROM judged
+UNION ALL
+SELECT 'judge_model', 'binary', count(*)::BIGINT,
+       count_if(coalesce(({_BIN_V}) = ({_BIN_H.format(c='model_label')}), false))::BIGINT FROM judged
+"""
+LABEL_AGREEMENT_SQL = f"SELECT *, matches::DOUBLE / rows AS rate FROM ({LABEL_AGREEMENT_SQL})"
+
+AGREEMENT_BY_LABEL_SQL = _FINAL + f"""
+SELECT human_label, count(*)::BIGINT AS rows,
+       avg(coalesce(verdict = human_label, false)::INT::DOUBLE) AS raw_rate,
+       avg(coalesce(({_BIN_V}) = ({_BIN_H.format(c='human_label')}), false)::INT::DOUBLE) AS binary_rate
+FROM judged WHERE human_label IS NOT NULL GROUP BY human_label
+"""
+
+LABEL_CROSSTAB_SQL = _FINAL + """,
+lab AS (SELECT human_label, count(*) AS t FROM judged WHERE human_label IS NOT NULL GROUP BY human_label),
+ver AS (SELECT DISTINCT verdict FROM judged),
+cnt AS (SELECT human_label, verdict, count(*) AS n FROM judged WHERE human_label IS NOT NULL GROUP BY ALL)
+SELECT lab.human_label, ver.verdict, coalesce(cnt.n, 0)::DOUBLE / lab.t AS share
+FROM lab CROSS JOIN ver LEFT JOIN cnt ON cnt.human_label = lab.human_label AND cnt.verdict = ver.verdict
+"""
+
+DISAGREEMENTS_SQL = _FINAL + """,
+mis AS (SELECT * FROM judged WHERE NOT coalesce(verdict = human_label, false)),
+st AS (SELECT (SELECT count(*) FROM mis)::BIGINT AS mismatches,
+              100.0 * (SELECT count(*) FROM mis) / (SELECT count(*) FROM judged) AS mismatch_pct)
+SELECT id, human_label, verdict, substr(message, 1, 100) AS message, substr(reason, 1, 200) AS reason,
+       mismatches, mismatch_pct
+FROM (SELECT * FROM mis ORDER BY id NULLS FIRST, human_label NULLS FIRST, note NULLS FIRST LIMIT 10), st
+"""

@@ -349,3 +349,121 @@ def misclassified_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_counts(_scores(spark, data_dir), ["model_name"])
+
+
+# ---- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+_COUNTS = """
+WITH c AS (SELECT model_name,
+                  count_if(label = 1 AND prediction = 1)::DOUBLE AS tp, count_if(label = 0 AND prediction = 0)::DOUBLE AS tn,
+                  count_if(label = 0 AND prediction = 1)::DOUBLE AS fp, count_if(label = 1 AND prediction = 0)::DOUBLE AS fn,
+                  count(*)::DOUBLE AS n
+           FROM model_scores WHERE label IS NOT NULL GROUP BY model_name)
+"""
+
+
+def _d0(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) = 0 THEN 0.0 ELSE ({a}) / ({b}) END"
+
+
+CONFUSION_MATRIX_SQL = """
+WITH s AS (SELECT * FROM model_scores WHERE label IS NOT NULL),
+m AS (SELECT DISTINCT model_name FROM s),
+g AS (SELECT model_name, a.actual, p.predicted FROM m, (VALUES (0), (1)) a(actual), (VALUES (0), (1)) p(predicted))
+SELECT g.model_name, g.actual::INT AS actual, g.predicted::INT AS predicted, count(s.label)::BIGINT AS count
+FROM g LEFT JOIN s ON s.model_name = g.model_name AND s.label = g.actual AND s.prediction = g.predicted
+GROUP BY g.model_name, g.actual, g.predicted
+"""
+
+BINARY_METRICS_SQL = _COUNTS + f"""
+SELECT model_name, {_d0('tp + tn', 'n')} AS accuracy, {_d0('tp', 'tp + fp')} AS precision,
+       {_d0('tp', 'tp + fn')} AS recall, {_d0('2 * tp', '2 * tp + fp + fn')} AS f1 FROM c
+"""
+
+CLASSIFICATION_REPORT_SQL = _COUNTS + f""",
+r AS (SELECT model_name, n, tp + fn AS s1, tn + fp AS s0,
+             {_d0('tn', 'tn + fn')} AS p0, {_d0('tn', 'tn + fp')} AS r0, {_d0('2 * tn', '2 * tn + fn + fp')} AS f0,
+             {_d0('tp', 'tp + fp')} AS p1, {_d0('tp', 'tp + fn')} AS r1, {_d0('2 * tp', '2 * tp + fp + fn')} AS f1,
+             {_d0('tp + tn', 'n')} AS acc FROM c)
+SELECT model_name, '0' AS class, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM r
+UNION ALL SELECT model_name, '1', p1, r1, f1, s1::BIGINT FROM r
+UNION ALL SELECT model_name, 'accuracy', NULL, NULL, acc, n::BIGINT FROM r
+UNION ALL SELECT model_name, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n::BIGINT FROM r
+UNION ALL SELECT model_name, 'weighted avg', {_d0('p0 * s0 + p1 * s1', 'n')}, {_d0('r0 * s0 + r1 * s1', 'n')},
+                 {_d0('f0 * s0 + f1 * s1', 'n')}, n::BIGINT FROM r
+"""
+
+_STEPS = """
+WITH s AS (SELECT model_name, score, count_if(label = 1)::DOUBLE AS pos, count_if(label <> 1)::DOUBLE AS neg
+           FROM model_scores WHERE label IS NOT NULL AND score IS NOT NULL GROUP BY model_name, score),
+t AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+             sum(pos) OVER (PARTITION BY model_name) AS P, sum(neg) OVER (PARTITION BY model_name) AS N,
+             row_number() OVER (PARTITION BY model_name ORDER BY score DESC) - 1 AS k,
+             count(*) OVER (PARTITION BY model_name) AS steps,
+             lead(pos) OVER (PARTITION BY model_name ORDER BY score DESC) AS npos,
+             lead(neg) OVER (PARTITION BY model_name ORDER BY score DESC) AS nneg
+      FROM s WINDOW w AS (PARTITION BY model_name ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+ROC_AUC_SQL = """
+WITH s AS (SELECT model_name, score, count_if(label = 1)::DOUBLE AS pos, count_if(label <> 1)::DOUBLE AS neg
+           FROM model_scores WHERE label IS NOT NULL AND score IS NOT NULL GROUP BY model_name, score),
+c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_name ORDER BY score
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM s)
+SELECT model_name, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                        THEN sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM c GROUP BY model_name
+"""
+
+AVERAGE_PRECISION_SQL = _STEPS + """
+SELECT model_name, CASE WHEN max(P) > 0 THEN sum(pos * tp / (tp + fp)) / max(P) END AS pr_auc
+FROM t GROUP BY model_name
+"""
+
+PR_CURVE_SQL = _STEPS + """
+SELECT model_name, (k + 1)::INT AS point, score AS threshold, tp / (tp + fp) AS precision,
+       CASE WHEN P > 0 THEN tp / P END AS recall FROM t
+UNION ALL
+SELECT DISTINCT model_name, 0, NULL::DOUBLE, 1.0::DOUBLE, 0.0::DOUBLE FROM t
+"""
+
+ROC_CURVE_SQL = _STEPS + """,
+kept AS (SELECT model_name, score, CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr
+         FROM t WHERE k = 0 OR k = steps - 1 OR npos <> pos OR nneg <> neg
+         UNION ALL
+         SELECT DISTINCT model_name, 'Infinity'::DOUBLE, CASE WHEN N > 0 THEN 0.0 END, CASE WHEN P > 0 THEN 0.0 END
+         FROM t)
+SELECT model_name, (row_number() OVER (PARTITION BY model_name ORDER BY score DESC) - 1)::INT AS point,
+       score AS threshold, fpr, tpr FROM kept
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH th AS (SELECT 0.1::DOUBLE + i * 0.1::DOUBLE AS threshold FROM range(9) r(i)),
+s AS (SELECT * FROM model_scores WHERE label IS NOT NULL AND score IS NOT NULL),
+c AS (SELECT model_name, threshold,
+             count_if(label = 1 AND score >= threshold)::DOUBLE AS tp, count_if(label <> 1 AND score < threshold)::DOUBLE AS tn,
+             count_if(label <> 1 AND score >= threshold)::DOUBLE AS fp, count_if(label = 1 AND score < threshold)::DOUBLE AS fn,
+             count(*)::DOUBLE AS n
+      FROM s, th GROUP BY model_name, threshold)
+SELECT model_name, threshold, {_d0('tp + tn', 'n')} AS accuracy, {_d0('tp', 'tp + fp')} AS precision,
+       {_d0('tp', 'tp + fn')} AS recall, {_d0('2 * tp', '2 * tp + fp + fn')} AS f1 FROM c
+"""
+
+BEST_THRESHOLD_SQL = f"""
+WITH sw AS ({THRESHOLD_SWEEP_SQL})
+SELECT model_name, threshold, f1, accuracy, precision, recall FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold) AS r FROM sw) WHERE r = 1
+"""
+
+MISCLASSIFIED_SQL = """
+SELECT review_id, model_name, label, prediction, score, scored_at AT TIME ZONE 'UTC' AS scored_at,
+       CASE WHEN label = 1 THEN '위음성 (False Negative)' ELSE '위양성 (False Positive)' END AS error_type
+FROM model_scores WHERE label IS NOT NULL AND label <> prediction
+"""
+
+ERROR_COUNTS_SQL = """
+SELECT model_name, count_if(label <> prediction)::BIGINT AS total_count,
+       count_if(label <> prediction AND label = 0)::BIGINT AS false_positive_count,
+       count_if(label <> prediction AND label = 1)::BIGINT AS false_negative_count
+FROM model_scores WHERE label IS NOT NULL GROUP BY model_name
+"""

@@ -171,3 +171,11 @@ def tfidf_unigram_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_weights(read_table(spark, data_dir, "sms_train"))
+
+
+# ---- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT is_spam, count(*)::BIGINT AS rows FROM sms_train WHERE is_spam IS NOT NULL GROUP BY is_spam)
+SELECT is_spam, rows, (SELECT sum(rows) FROM c)::DOUBLE / ((SELECT count(*) FROM c) * rows) AS weight FROM c
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spamsift.functions import sql_patterns as Q
 from spamsift.functions import text as T
 from spamsift.sources.tables import read_table, require_columns
 
@@ -404,3 +405,116 @@ def label_summary(df: DataFrame, label_col: str = "is_spam", text_col: str = "me
 
 def label_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_summary(read_table(spark, data_dir, "sms_train"))
+
+
+# ---- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+
+_LEN = "length(message)"
+
+CORPUS_PROFILE_SQL = f"""
+WITH s AS (SELECT message, {_LEN} AS len, {Q.words('message')} AS words FROM sms_train)
+SELECT count(*)::BIGINT AS rows, count_if(message IS NULL)::BIGINT AS null_texts,
+       count_if(message = '')::BIGINT AS empty_texts,
+       avg(len) AS length_mean, stddev_samp(len) AS length_std, min(len)::INT AS length_min,
+       max(len)::INT AS length_max, median(len)::DOUBLE AS length_median,
+       avg(words) AS words_mean, stddev_samp(words) AS words_std, min(words)::INT AS words_min,
+       max(words)::INT AS words_max, median(words)::DOUBLE AS words_median
+FROM s
+"""
+
+PATTERN_COUNTS_SQL = f"""
+SELECT count_if(regexp_matches(message, '{Q.URL}'))::BIGINT AS url_count,
+       count_if(regexp_matches(message, '{Q.PHONE}'))::BIGINT AS phone_count,
+       count_if(regexp_matches(message, '{Q.EMAIL_STRICT}'))::BIGINT AS email_count
+FROM sms_train
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT is_spam, count(*)::BIGINT AS count,
+       100.0 * count(*) / (SELECT count(*) FROM sms_train) AS percentage
+FROM sms_train WHERE is_spam IS NOT NULL GROUP BY is_spam
+"""
+
+LENGTH_BY_LABEL_SQL = f"""
+SELECT is_spam, avg({_LEN}) AS length_mean, stddev_samp({_LEN}) AS length_std,
+       median({_LEN})::DOUBLE AS length_median
+FROM sms_train WHERE is_spam IS NOT NULL GROUP BY is_spam
+"""
+
+DESCRIBE_BY_LABEL_SQL = f"""
+SELECT human_label, count({_LEN})::BIGINT AS count, avg({_LEN}) AS mean, stddev_samp({_LEN}) AS std,
+       min({_LEN})::DOUBLE AS min, quantile_cont({_LEN}, 0.25) AS q25, quantile_cont({_LEN}, 0.5) AS q50,
+       quantile_cont({_LEN}, 0.75) AS q75, max({_LEN})::DOUBLE AS max
+FROM spam_reviews WHERE human_label IS NOT NULL GROUP BY human_label
+"""
+
+PATTERN_RATE_BY_LABEL_SQL = f"""
+SELECT is_spam,
+       avg(regexp_matches(message, '{Q.URL}')::INT::DOUBLE) AS url_rate,
+       avg(regexp_matches(message, '{Q.PHONE}')::INT::DOUBLE) AS phone_rate,
+       avg(regexp_matches(message, '{Q.EMAIL_STRICT}')::INT::DOUBLE) AS email_rate
+FROM sms_train WHERE is_spam IS NOT NULL GROUP BY is_spam
+"""
+
+PATTERN_RATE_LONG_SQL = f"""
+SELECT human_label, 'has_link' AS feature, avg(regexp_matches(message, '{Q.LINK_LOOSE}')::INT::DOUBLE) AS rate
+FROM spam_reviews WHERE human_label IS NOT NULL GROUP BY human_label
+UNION ALL
+SELECT human_label, 'has_phone', avg(regexp_matches(message, '{Q.PHONE}')::INT::DOUBLE)
+FROM spam_reviews WHERE human_label IS NOT NULL GROUP BY human_label
+"""
+
+LENGTH_QUANTILES_SQL = """
+WITH s AS (SELECT coalesce(length(message), 0) AS len FROM sms_train)
+SELECT avg(len) AS mean, median(len)::DOUBLE AS median, min(len)::BIGINT AS min, max(len)::BIGINT AS max,
+       stddev_samp(len) AS std, quantile_cont(len, 0.25) AS p25, quantile_cont(len, 0.5) AS p50,
+       quantile_cont(len, 0.75) AS p75, quantile_cont(len, 0.9) AS p90, quantile_cont(len, 0.95) AS p95,
+       quantile_cont(len, 0.99) AS p99
+FROM s
+"""
+
+LENGTH_BOX_STATS_SQL = """
+WITH s AS (SELECT is_spam, length(message) AS len FROM sms_train
+           WHERE is_spam IS NOT NULL AND message IS NOT NULL),
+q AS (SELECT is_spam, quantile_cont(len, 0.25) AS q1, quantile_cont(len, 0.5) AS median,
+             quantile_cont(len, 0.75) AS q3 FROM s GROUP BY is_spam)
+SELECT q.is_spam, q1, median, q3, q3 - q1 AS iqr,
+       min(len) FILTER (WHERE len >= q1 - 1.5 * (q3 - q1))::BIGINT AS lower_whisker,
+       max(len) FILTER (WHERE len <= q3 + 1.5 * (q3 - q1))::BIGINT AS upper_whisker,
+       count_if(len < q1 - 1.5 * (q3 - q1) OR len > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
+FROM s JOIN q USING (is_spam) GROUP BY q.is_spam, q1, median, q3
+"""
+
+TOP_TOKENS_SQL = f"""
+WITH t AS (SELECT source_file, row_no,
+                  list_filter(string_split({Q.cleaned('message')}, ' '), lambda x: length(x) >= 2) AS toks
+           FROM sms_train),
+e AS (SELECT source_file, row_no, unnest(toks) AS token, unnest(generate_series(1, len(toks))) AS pos FROM t),
+g AS (SELECT token, count(*)::BIGINT AS count, min(struct_pack(a := source_file, b := row_no, c := pos)) AS fs
+      FROM e GROUP BY token)
+SELECT row_number() OVER (ORDER BY count DESC, fs)::INT AS rank, token, count
+FROM g ORDER BY count DESC, fs LIMIT 20
+"""
+
+TEXT_SIZE_SQL = f"""
+WITH m AS (SELECT msg_id, any_value(message) AS message FROM sms_traffic GROUP BY msg_id)
+SELECT msg_id, length(message)::INT AS length, ({Q.words('message')})::INT AS words FROM m
+"""
+
+PATTERN_FLAGS_SQL = f"""
+WITH m AS (SELECT msg_id, any_value(message) AS message FROM sms_traffic GROUP BY msg_id)
+SELECT msg_id, regexp_matches(message, '{Q.URL}') AS has_url, regexp_matches(message, '{Q.PHONE}') AS has_phone,
+       regexp_matches(message, '{Q.EMAIL_STRICT}') AS has_email FROM m
+"""
+
+LINK_PHONE_FLAGS_SQL = f"""
+WITH m AS (SELECT id, any_value(message) AS message FROM spam_reviews GROUP BY id)
+SELECT id, regexp_matches(message, '{Q.LINK_LOOSE}') AS has_link, regexp_matches(message, '{Q.PHONE}') AS has_phone
+FROM m
+"""
+
+APPROX_DISTINCT_SENDERS_SQL = f"""
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT {Q.sender_norm('sender')})::BIGINT AS senders
+FROM sms_traffic GROUP BY 1
+"""

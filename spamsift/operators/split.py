@@ -232,3 +232,35 @@ def grouped_split_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
                                   F.countDistinct("_g").alias("groups"),
                                   F.count_if(F.col("is_spam") == 1).alias("spam_rows"))
+
+
+# ---- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+STRATIFIED_FOLDS_SQL = """
+WITH c AS (SELECT is_spam, count(*) AS n FROM sms_train WHERE is_spam IS NOT NULL GROUP BY is_spam)
+SELECT f.fold::INT AS fold, c.is_spam, (n // 5 + CASE WHEN f.fold < n % 5 THEN 1 ELSE 0 END)::BIGINT AS rows
+FROM c, range(5) f(fold)
+"""
+
+HOLDOUT_SPLIT_SQL = """
+WITH c AS (SELECT count(*) AS n FROM spam_reviews)
+SELECT 'test' AS split, ceil(0.3::DOUBLE * n)::BIGINT AS rows FROM c
+UNION ALL SELECT 'train', (n - ceil(0.3::DOUBLE * n))::BIGINT FROM c
+"""
+
+# Largest-remainder quotas: test from all rows, validation from the rest.
+STRATIFIED_SPLIT_SQL = """
+WITH c AS (SELECT is_spam, count(*)::BIGINT AS n FROM sms_train WHERE is_spam IS NOT NULL GROUP BY is_spam),
+tot AS (SELECT sum(n) AS n, ceil(0.2::DOUBLE * sum(n))::BIGINT AS nt FROM c),
+te AS (SELECT c.is_spam, c.n, tot.nt * c.n::DOUBLE / tot.n AS x, tot.nt FROM c, tot),
+te2 AS (SELECT *, floor(x)::BIGINT AS b, row_number() OVER (ORDER BY x - floor(x) DESC, is_spam) AS r FROM te),
+te3 AS (SELECT is_spam, n, b + CASE WHEN r <= nt - sum(b) OVER () THEN 1 ELSE 0 END AS t FROM te2),
+rest AS (SELECT is_spam, n - t AS m, t FROM te3),
+rt AS (SELECT sum(m) AS m, ceil((0.1::DOUBLE / (1 - 0.2::DOUBLE)) * sum(m))::BIGINT AS nv FROM rest),
+va AS (SELECT rest.is_spam, rest.m, rest.t, rt.nv * rest.m::DOUBLE / rt.m AS x, rt.nv FROM rest, rt),
+va2 AS (SELECT *, floor(x)::BIGINT AS b, row_number() OVER (ORDER BY x - floor(x) DESC, is_spam) AS r FROM va),
+va3 AS (SELECT is_spam, m, t, b + CASE WHEN r <= nv - sum(b) OVER () THEN 1 ELSE 0 END AS v FROM va2)
+SELECT 'test' AS split, is_spam, t::BIGINT AS rows FROM va3
+UNION ALL SELECT 'validation', is_spam, v::BIGINT FROM va3
+UNION ALL SELECT 'train', is_spam, (m - v)::BIGINT FROM va3
+"""

@@ -123,3 +123,13 @@ def union_batches_at(spark: SparkSession, data_dir: str) -> DataFrame:
     b = read_table(spark, data_dir, "spam_reviews").select("id", "message", "human_label")
     return union_batches(a, b).select("source_file", "row_no", "timestamp", "message", "is_spam", "id",
                                       "human_label")
+
+
+# ---- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+UNION_BATCHES_SQL = """
+SELECT source_file, row_no, timestamp, message, is_spam, NULL::BIGINT AS id, NULL::VARCHAR AS human_label
+FROM sms_train
+UNION ALL
+SELECT NULL, NULL, NULL, message, NULL, id, human_label FROM spam_reviews
+"""
