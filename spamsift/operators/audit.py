@@ -69,7 +69,9 @@ def build_prompts(df: DataFrame, key_col: str = "id", text_col: str = "message",
                   max_tokens: int = MAX_TOKENS, temperature: float = TEMPERATURE) -> DataFrame:
     """One JSON request per (distinct key, detailed) for detailed in (false, true)."""
     require_columns(df, key_col, text_col)
-    base = df.dropDuplicates([key_col]).select(key_col, F.coalesce(F.col(text_col), F.lit("")).alias("_m"))
+    from spamsift.sources.tables import one_per_key
+    base = one_per_key(df.select(key_col, text_col), [key_col], None, text_col).select(
+        key_col, F.coalesce(F.col(text_col), F.lit("")).alias("_m"))
     modes = F.explode(F.array(F.lit(False), F.lit(True))).alias("detailed")
     t = base.select(key_col, "_m", modes)
     prompt = F.when(F.col("detailed"), F.format_string(DETAILED_PROMPT, F.col("_m"))).otherwise(

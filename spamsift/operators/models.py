@@ -278,7 +278,10 @@ def split_metrics_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_messages(model: PipelineModel, traffic: DataFrame, key_col: str = "msg_id") -> DataFrame:
     """One row per distinct message id with prediction and spam probability."""
-    return score(model, traffic.dropDuplicates([key_col]).select(key_col, "message")).select(
+    from spamsift.sources.tables import one_per_key
+    t = "received_at" if "received_at" in traffic.columns else None
+    base = one_per_key(traffic.select(key_col, "message", *([t] if t else [])), [key_col], t)
+    return score(model, base.select(key_col, "message")).select(
         key_col, "prediction", "spam_probability")
 
 
@@ -334,14 +337,15 @@ def select_features_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, model: PipelineModel, traffic_path: str, path: str) -> DataFrame:
     """Save, reload in a new session and score with both; one row per message."""
     save_model(model, path)
-    before = score(model, spark.read.parquet(traffic_path).dropDuplicates(["msg_id"])
-                   .select("msg_id", "message")).select(
+    from spamsift.sources.tables import one_per_key
+    before = score(model, one_per_key(spark.read.parquet(traffic_path).select("msg_id", "message", "received_at"),
+                                      ["msg_id"], "received_at").select("msg_id", "message")).select(
         "msg_id", F.col("prediction").alias("prediction_before"),
         F.col("spam_probability").alias("spam_probability_before"))
     other = spark.newSession()
     reloaded = load_model(path)
-    after = score(reloaded, other.read.parquet(traffic_path).dropDuplicates(["msg_id"])
-                  .select("msg_id", "message")).select(
+    after = score(reloaded, one_per_key(other.read.parquet(traffic_path).select("msg_id", "message", "received_at"),
+                                        ["msg_id"], "received_at").select("msg_id", "message")).select(
         "msg_id", F.col("prediction").alias("prediction_after"),
         F.col("spam_probability").alias("spam_probability_after"))
     return before.join(after, "msg_id").select("msg_id", "prediction_before", "spam_probability_before",

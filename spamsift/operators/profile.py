@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import sql_patterns as Q
 from spamsift.functions import text as T
-from spamsift.sources.tables import read_table, require_columns
+from spamsift.sources.tables import one_per_key, read_table, require_columns
 
 LENGTH_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 
 
+def _time_of(df: DataFrame) -> str | None:
+    """The delivery-time column of a traffic table, if any."""
+    return "received_at" if "received_at" in df.columns and "msg_id" in df.columns else None
+
+
 def with_sizes(df: DataFrame, text_col: str = "message") -> DataFrame:
     """Append ``length``, ``words`` and the three pattern flags of raw text."""
     require_columns(df, text_col)
@@ -34,14 +39,14 @@ def with_sizes(df: DataFrame, text_col: str = "message") -> DataFrame:
 
 def text_size(df: DataFrame, key_cols: list[str], text_col: str = "message") -> DataFrame:
     """Per distinct key: code-point length and whitespace word count."""
-    return (df.dropDuplicates(key_cols)
+    return (one_per_key(df, key_cols, _time_of(df))
             .select(*key_cols, T.length_expr(text_col).alias("length"),
                     T.words_expr(text_col).cast("int").alias("words")))
 
 
 def pattern_flags(df: DataFrame, key_cols: list[str], text_col: str = "message") -> DataFrame:
     """Per distinct key: case-sensitive link, phone and e-mail flags of raw text."""
-    return (df.dropDuplicates(key_cols)
+    return (one_per_key(df, key_cols, _time_of(df))
             .select(*key_cols, T.has_url_expr(text_col).alias("has_url"),
                     T.has_phone_expr(text_col).alias("has_phone"),
                     T.has_email_expr(text_col).alias("has_email")))
@@ -49,7 +54,7 @@ def pattern_flags(df: DataFrame, key_cols: list[str], text_col: str = "message")
 
 def link_phone_flags(df: DataFrame, key_cols: list[str], text_col: str = "message") -> DataFrame:
     """Per distinct key: the audit's loose link flag and the phone flag."""
-    return (df.dropDuplicates(key_cols)
+    return (one_per_key(df, key_cols, _time_of(df))
             .select(*key_cols, T.has_link_loose_expr(text_col).alias("has_link"),
                     T.has_phone_expr(text_col).alias("has_phone")))
 
@@ -498,18 +503,18 @@ FROM g ORDER BY count DESC, fs LIMIT 20
 """
 
 TEXT_SIZE_SQL = f"""
-WITH m AS (SELECT msg_id, any_value(message) AS message FROM sms_traffic GROUP BY msg_id)
+WITH m AS (SELECT msg_id, arg_min(message, received_at) AS message FROM sms_traffic GROUP BY msg_id)
 SELECT msg_id, length(message)::INT AS length, ({Q.words('message')})::INT AS words FROM m
 """
 
 PATTERN_FLAGS_SQL = f"""
-WITH m AS (SELECT msg_id, any_value(message) AS message FROM sms_traffic GROUP BY msg_id)
+WITH m AS (SELECT msg_id, arg_min(message, received_at) AS message FROM sms_traffic GROUP BY msg_id)
 SELECT msg_id, regexp_matches(message, '{Q.URL}') AS has_url, regexp_matches(message, '{Q.PHONE}') AS has_phone,
        regexp_matches(message, '{Q.EMAIL_STRICT}') AS has_email FROM m
 """
 
 LINK_PHONE_FLAGS_SQL = f"""
-WITH m AS (SELECT id, any_value(message) AS message FROM spam_reviews GROUP BY id)
+WITH m AS (SELECT id, min(message) AS message FROM spam_reviews GROUP BY id)
 SELECT id, regexp_matches(message, '{Q.LINK_LOOSE}') AS has_link, regexp_matches(message, '{Q.PHONE}') AS has_phone
 FROM m
 """

@@ -77,7 +77,9 @@ def predict_job(spark: SparkSession, model_path: str, messages: DataFrame, out_d
         if c in messages.columns:
             raise ValueError(f"output column {c!r} already exists in the input")
     model = M.load_model(model_path)
-    base = messages.dropDuplicates([key_col])
+    from spamsift.sources.tables import one_per_key
+    base = one_per_key(messages, [key_col], "received_at" if "received_at" in messages.columns else None,
+                       text_col)
     base = base.withColumn("message_processed", T.normalize_text_expr(text_col))
     scored = M.score(model, base)
     if out_dir:
