@@ -107,9 +107,11 @@ def fit_text_features(train: DataFrame, key_cols: list[str], text_col: str = "me
                       min_df: int = FE.MIN_DF) -> tuple[list, DataFrame]:
     """Fit the feature stages on ``train``; returns (stages, vocabulary table)."""
     terms = MessageTerms(inputCol=text_col, outputCol="_terms", mode=mode)
-    docs = FE.with_copies(terms.transform(train).select(*key_cols, "_terms"), key_cols)
-    vocab = FE.fit_vocabulary(docs, key_cols, "_terms", "copies", max_features, min_df).cache()
+    docs = FE.with_copies(terms.transform(train).select(*key_cols, "_terms"), key_cols).cache()
+    vocab = FE.fit_vocabulary(docs, key_cols, "_terms", "copies", max_features, min_df)
     rows = vocab.orderBy(F.col("tf_total").desc(), F.col("term")).collect()
+    docs.unpersist()
+    vocab = docs.sparkSession.createDataFrame(rows, vocab.schema) if rows else vocab
     words = [r["term"] for r in rows] or ["\u0000"]
     idf = [float(r["idf"]) for r in rows] or [0.0]
     cv = CountVectorizerModel.from_vocabulary(words, inputCol="_terms", outputCol="_tf")
