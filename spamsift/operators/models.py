@@ -132,7 +132,7 @@ def forest(num_trees: int = 100, min_split: int = 5, seed: int = 42, weighted: b
     rf = RandomForestClassifier(featuresCol="features", labelCol=label_col, numTrees=num_trees, seed=seed,
                                 featureSubsetStrategy="sqrt", maxDepth=max_depth,
                                 minInstancesPerNode=max(1, min_split // 2), maxBins=32,
-                                cacheNodeIds=True, checkpointInterval=-1)
+                                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=-1)
     if weighted:
         rf.setWeightCol("_weight")
     return rf
@@ -363,47 +363,88 @@ def model_roundtrip_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- alternatives and tuning ------------------------------------------------------------
 
-def _fold_metrics(pred: DataFrame) -> DataFrame:
-    return E.binary_metrics(pred, ["fold"], "label", "prediction")
-
-
-def cross_validate(rows: DataFrame, folds: DataFrame, make_clf, k: int = 5, max_features: int = FE.MAX_FEATURES,
-                   weighted: bool = True, key_cols: list[str] = TRAIN_KEY) -> DataFrame:
-    """Per fold: refit features and classifier on the other folds, predict this one."""
-    out = None
+def fold_features(folds: DataFrame, k: int = 5, max_features: int = FE.MAX_FEATURES,
+                  key_cols: list[str] = TRAIN_KEY) -> dict:
+    """Per fold: (weighted training vectors, held-out vectors), features refitted
+    on the training folds only.  Both are cached; callers unpersist."""
+    out = {}
     for f in range(k):
         tr = folds.filter(F.col("fold") != f)
         te = folds.filter(F.col("fold") == f)
-        m = fit_spam_pipeline(tr, key_cols, max_features=max_features, classifier=make_clf(),
-                              weighted=weighted)
-        p = score(m, te).select(F.lit(f).alias("fold"), F.col("is_spam").alias("label"), "prediction")
-        out = p if out is None else out.unionByName(p)
+        stages, _ = fit_text_features(tr, key_cols, max_features=max_features)
+        feat = PipelineModel(stages=stages)
+        trd = feat.transform(with_class_weights(tr.withColumn("label", F.col("is_spam").cast("double")),
+                                                "is_spam")).select("features", "label", "_weight").cache()
+        ted = feat.transform(te.withColumn("label", F.col("is_spam").cast("double"))).select(
+            "features", "label").cache()
+        out[f] = (trd, ted)
     return out
 
 
-def compare_models_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes, forest, linear SVM and boosted trees on the same five folds."""
+def _fold_counts(model, ted: DataFrame) -> dict:
+    """Class-1 confusion counts of a fitted classifier on held-out vectors."""
+    pred = model.transform(ted)
+    if "probability" in pred.columns:
+        yhat = (vector_to_array("probability")[1] > 0.5).cast("int")
+    else:
+        yhat = F.col("prediction").cast("int")
+    y = F.col("label").cast("int")
+    c = pred.agg(F.count_if((y == 1) & (yhat == 1)).alias("tp"), F.count_if((y == 0) & (yhat == 0)).alias("tn"),
+                 F.count_if((y == 0) & (yhat == 1)).alias("fp"), F.count_if((y == 1) & (yhat == 0)).alias("fn")).first()
+    return c.asDict()
+
+
+def _metrics_of(c: dict) -> dict:
+    n = sum(c.values())
+    tp, tn, fp, fn = c["tp"], c["tn"], c["fp"], c["fn"]
+    return {"accuracy": (tp + tn) / n if n else 0.0, "precision": tp / (tp + fp) if tp + fp else 0.0,
+            "recall": tp / (tp + fn) if tp + fn else 0.0,
+            "f1": 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0}
+
+
+COMPARED_MODELS = {
+    "naive_bayes": lambda: NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
+                                      weightCol="_weight"),
+    "forest": lambda: forest(),
+    "linear_svm": lambda: LinearSVC(featuresCol="features", labelCol="label", weightCol="_weight",
+                                    maxIter=25, regParam=0.01, tol=1e-4),
+    "boosted": lambda: GBTClassifier(featuresCol="features", labelCol="label", maxDepth=8, maxIter=25,
+                                     stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",
+                                     seed=42, weightCol="_weight"),
+}
+
+
+def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism: int = 8,
+                   key_cols: list[str] = TRAIN_KEY) -> DataFrame:
+    """Naive Bayes, forest, linear SVM and boosted trees on the same ``k`` folds.
+
+    Features are refitted once per fold and shared by all models; the
+    (model, fold) fits run from a thread pool, since Spark schedules jobs
+    from several threads at once.  Mean and sample std of each metric.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     from spamsift.operators.split import stratified_folds
-    rows = labelled_training_rows(spark, data_dir)
-    folds = stratified_folds(rows, "is_spam", TRAIN_KEY).cache()
-    makers = {
-        "naive_bayes": lambda: NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                                          weightCol="_weight"),
-        "forest": lambda: forest(),
-        "linear_svm": lambda: LinearSVC(featuresCol="features", labelCol="label", weightCol="_weight",
-                                        maxIter=100, regParam=0.01),
-        "boosted": lambda: GBTClassifier(featuresCol="features", labelCol="label", maxDepth=8, maxIter=50,
-                                         stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                                         seed=42, weightCol="_weight"),
-    }
-    res = None
-    for name, mk in makers.items():
-        fm = _fold_metrics(cross_validate(rows, folds, mk))
-        long = fm.unpivot(["fold"], ["accuracy", "precision", "recall", "f1"], "metric", "v")
-        agg = long.groupBy("metric").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
-        agg = agg.select(F.lit(name).alias("model"), "metric", "mean", "std")
-        res = agg if res is None else res.unionByName(agg)
-    return res
+    folds = stratified_folds(rows, "is_spam", key_cols, k).cache()
+    prepared = fold_features(folds, k, key_cols=key_cols)
+
+    def run(job):
+        name, f = job
+        trd, ted = prepared[f]
+        return name, f, _metrics_of(_fold_counts(COMPARED_MODELS[name]().fit(trd), ted))
+
+    jobs = [(m, f) for m in COMPARED_MODELS for f in range(k)]
+    with ThreadPoolExecutor(max_workers=parallelism) as ex:
+        results = list(ex.map(run, jobs))
+    for trd, ted in prepared.values():
+        trd.unpersist()
+        ted.unpersist()
+    long = [(name, f, metric, float(v)) for name, f, m in results for metric, v in m.items()]
+    df = spark.createDataFrame(long, "model string, fold int, metric string, v double")
+    return df.groupBy("model", "metric").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
+
+
+def compare_models_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_models(spark, labelled_training_rows(spark, data_dir))
 
 
 GRID_MAX_FEATURES = (3000, 5000, 10000)
@@ -412,48 +453,35 @@ GRID_MIN_SPLIT = (2, 5, 10)
 
 
 def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEATURES, n_trees=GRID_TREES,
-                min_split=GRID_MIN_SPLIT, k: int = 5, parallelism: int = 4,
+                min_split=GRID_MIN_SPLIT, k: int = 5, parallelism: int = 8,
                 key_cols: list[str] = TRAIN_KEY) -> tuple[DataFrame, PipelineModel]:
     """Grid search ranked by mean spam-class F1 over ``k`` stratified folds.
 
-    Features are refitted inside each fold (per vocabulary size), forests are
-    fitted from a small thread pool, since Spark runs jobs from several
-    threads at once.  The best point (earliest in grid order on ties) is
-    refitted on the whole of ``train``.
+    Features are refitted inside each fold, once per vocabulary size, and
+    shared by the forests of that size; forests are fitted from a thread
+    pool.  The best point (earliest in grid order on ties) is refitted on the
+    whole of ``train``.
     """
     from concurrent.futures import ThreadPoolExecutor
     from spamsift.operators.split import stratified_folds
-    folds = stratified_folds(train, "is_spam", key_cols).cache()
+    folds = stratified_folds(train, "is_spam", key_cols, k).cache()
     points = [(mf, nt, ms) for mf in max_features for nt in n_trees for ms in min_split]
-    prepared = {}
-    for mf in max_features:
-        for f in range(k):
-            tr = folds.filter(F.col("fold") != f)
-            te = folds.filter(F.col("fold") == f)
-            stages, _ = fit_text_features(tr, key_cols, max_features=mf)
-            feat = PipelineModel(stages=stages)
-            trd = feat.transform(with_class_weights(tr.withColumn("label", F.col("is_spam").cast("double")),
-                                                    "is_spam")).select("features", "label", "_weight").cache()
-            ted = feat.transform(te.withColumn("label", F.col("is_spam").cast("double"))).select(
-                "features", "label").cache()
-            prepared[(mf, f)] = (trd, ted)
-
-    def run(point_fold):
-        (mf, nt, ms), f = point_fold
-        trd, ted = prepared[(mf, f)]
-        m = forest(num_trees=nt, min_split=ms).fit(trd)
-        p = m.transform(ted).select((vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"),
-                                    F.col("label").cast("int").alias("label"))
-        c = p.agg(F.count_if((F.col("label") == 1) & (F.col("prediction") == 1)).alias("tp"),
-                  F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("fp"),
-                  F.count_if((F.col("label") == 1) & (F.col("prediction") == 0)).alias("fn")).first()
-        d = 2 * c["tp"] + c["fp"] + c["fn"]
-        return (mf, nt, ms), f, (2 * c["tp"] / d if d else 0.0)
+    prepared = {mf: fold_features(folds, k, mf, key_cols) for mf in max_features}
+
+    def run(job):
+        (mf, nt, ms), f = job
+        trd, ted = prepared[mf][f]
+        c = _fold_counts(forest(num_trees=nt, min_split=ms).fit(trd), ted)
+        return (mf, nt, ms), f, _metrics_of(c)["f1"]
 
     jobs = [(p, f) for p in points for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as ex:
         results = list(ex.map(run, jobs))
-    rows = [(mf, nt, ms, f, f1) for (mf, nt, ms), f, f1 in results]
+    for per in prepared.values():
+        for trd, ted in per.values():
+            trd.unpersist()
+            ted.unpersist()
+    rows = [(mf, nt, ms, f, float(f1)) for (mf, nt, ms), f, f1 in results]
     res = spark.createDataFrame(rows, "max_features int, n_trees int, min_split int, fold int, f1 double")
     order = {p: i for i, p in enumerate(points)}
     summary = res.groupBy("max_features", "n_trees", "min_split").agg(F.avg("f1").alias("mean_f1"),
@@ -465,9 +493,6 @@ def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEA
                              & (F.col("min_split") == bkey[2]))
     refit = fit_spam_pipeline(train, key_cols, max_features=bkey[0],
                               classifier=forest(num_trees=bkey[1], min_split=bkey[2]))
-    for trd, ted in prepared.values():
-        trd.unpersist()
-        ted.unpersist()
     return out, refit
 
 
