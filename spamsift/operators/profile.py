@@ -24,6 +24,12 @@ def _time_of(df: DataFrame) -> str | None:
     return "received_at" if "received_at" in df.columns and "msg_id" in df.columns else None
 
 
+def _narrow(df: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
+    """One row per key holding only the key, the text and the delivery time."""
+    t = _time_of(df)
+    return one_per_key(df.select(*key_cols, text_col, *([t] if t else [])), key_cols, t, text_col)
+
+
 def with_sizes(df: DataFrame, text_col: str = "message") -> DataFrame:
     """Append ``length``, ``words`` and the three pattern flags of raw text."""
     require_columns(df, text_col)
@@ -39,14 +45,14 @@ def with_sizes(df: DataFrame, text_col: str = "message") -> DataFrame:
 
 def text_size(df: DataFrame, key_cols: list[str], text_col: str = "message") -> DataFrame:
     """Per distinct key: code-point length and whitespace word count."""
-    return (one_per_key(df, key_cols, _time_of(df))
+    return (_narrow(df, key_cols, text_col)
             .select(*key_cols, T.length_expr(text_col).alias("length"),
                     T.words_expr(text_col).cast("int").alias("words")))
 
 
 def pattern_flags(df: DataFrame, key_cols: list[str], text_col: str = "message") -> DataFrame:
     """Per distinct key: case-sensitive link, phone and e-mail flags of raw text."""
-    return (one_per_key(df, key_cols, _time_of(df))
+    return (_narrow(df, key_cols, text_col)
             .select(*key_cols, T.has_url_expr(text_col).alias("has_url"),
                     T.has_phone_expr(text_col).alias("has_phone"),
                     T.has_email_expr(text_col).alias("has_email")))
@@ -54,7 +60,7 @@ def pattern_flags(df: DataFrame, key_cols: list[str], text_col: str = "message")
 
 def link_phone_flags(df: DataFrame, key_cols: list[str], text_col: str = "message") -> DataFrame:
     """Per distinct key: the audit's loose link flag and the phone flag."""
-    return (one_per_key(df, key_cols, _time_of(df))
+    return (_narrow(df, key_cols, text_col)
             .select(*key_cols, T.has_link_loose_expr(text_col).alias("has_link"),
                     T.has_phone_expr(text_col).alias("has_phone")))
 
