@@ -132,7 +132,7 @@ def forest(num_trees: int = 100, min_split: int = 5, seed: int = 42, weighted: b
     rf = RandomForestClassifier(featuresCol="features", labelCol=label_col, numTrees=num_trees, seed=seed,
                                 featureSubsetStrategy="sqrt", maxDepth=max_depth,
                                 minInstancesPerNode=max(1, min_split // 2), maxBins=32,
-                                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=-1)
+                                cacheNodeIds=True, checkpointInterval=-1)
     if weighted:
         rf.setWeightCol("_weight")
     return rf
@@ -408,7 +408,7 @@ COMPARED_MODELS = {
     "forest": lambda: forest(),
     "linear_svm": lambda: LinearSVC(featuresCol="features", labelCol="label", weightCol="_weight",
                                     maxIter=25, regParam=0.01, tol=1e-4),
-    "boosted": lambda: GBTClassifier(featuresCol="features", labelCol="label", maxDepth=8, maxIter=25,
+    "boosted": lambda: GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=25,
                                      stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                                      seed=42, weightCol="_weight"),
 }
@@ -512,9 +512,11 @@ def train_boosted_at(spark: SparkSession, data_dir: str) -> DataFrame:
     feat = PipelineModel(stages=stages)
     data = feat.transform(fit_part.withColumn("label", F.col("is_spam").cast("double"))
                           .withColumn("_val", F.col("split") == "validation")).select("features", "label", "_val")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=8, maxIter=1000, stepSize=0.1,
+    # Depth 5 keeps every tree within 32 leaves (and within depth 8); Spark
+    # has no separate leaf cap.
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=1000, stepSize=0.1,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
-                        validationIndicatorCol="_val", validationTol=0.0)
+                        validationIndicatorCol="_val", validationTol=1e-3)
     m = gbt.fit(data.cache())
     model = PipelineModel(stages=[*stages, m])
     scored = score(model, tagged).withColumnRenamed("is_spam", "label")
