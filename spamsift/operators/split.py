@@ -23,7 +23,7 @@ from spamsift.functions import text as T
 from spamsift.functions.hashing import hash_bucket, seeded_hash
 from spamsift.sources.tables import read_table, require_columns
 
-BUCKETS_LOG2 = 10
+BUCKETS_LOG2 = 16  # 65,536 hash buckets: ~15k rows each at 1e9 rows per class
 
 
 def _tiebreak(df: DataFrame) -> Column:
