@@ -20,6 +20,7 @@ from spamsift.sources.tables import read_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BOM = "\ufeff"  # UTF-8 byte-order mark
+NULL_MARKER_IN_READ = "\u0000"  # a value no text field holds
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -27,10 +28,11 @@ CSV_OPTIONS = {
     "escape": '"',
     "quoteAll": "false",
     "nullValue": None,
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -79,6 +81,9 @@ def read_written_table(spark: SparkSession, path: str, schema: StructType) -> Da
     for k, v in CSV_OPTIONS.items():
         if v is not None and k not in ("quoteAll",):
             r = r.option(k, v)
+    # Unquoted empty fields are NULL and quoted "" fields are "": the reader's
+    # NULL marker must not be "" or both would read as NULL.
+    r = r.option("nullValue", NULL_MARKER_IN_READ)
     raw = r.option("enforceSchema", "true").schema(schema).csv(path)
     return raw.toDF(*names)
 
