@@ -363,10 +363,19 @@ def model_roundtrip_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- alternatives and tuning ------------------------------------------------------------
 
+ROWS_PER_FIT_PARTITION = 50_000
+
+
 def fold_features(folds: DataFrame, k: int = 5, max_features: int = FE.MAX_FEATURES,
-                  key_cols: list[str] = TRAIN_KEY) -> dict:
+                  key_cols: list[str] = TRAIN_KEY, rows: int | None = None) -> dict:
     """Per fold: (weighted training vectors, held-out vectors), features refitted
-    on the training folds only.  Both are cached; callers unpersist."""
+    on the training folds only.  Both are cached; callers unpersist.
+
+    With ``rows`` known, the vectors are packed into about one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows (never more partitions than they have), so
+    many small concurrent fits do not each pay for a full set of tiny tasks.
+    """
+    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION)) if rows else None
     out = {}
     for f in range(k):
         tr = folds.filter(F.col("fold") != f)
@@ -374,10 +383,12 @@ def fold_features(folds: DataFrame, k: int = 5, max_features: int = FE.MAX_FEATU
         stages, _ = fit_text_features(tr, key_cols, max_features=max_features)
         feat = PipelineModel(stages=stages)
         trd = feat.transform(with_class_weights(tr.withColumn("label", F.col("is_spam").cast("double")),
-                                                "is_spam")).select("features", "label", "_weight").cache()
+                                                "is_spam")).select("features", "label", "_weight")
         ted = feat.transform(te.withColumn("label", F.col("is_spam").cast("double"))).select(
-            "features", "label").cache()
-        out[f] = (trd, ted)
+            "features", "label")
+        if parts:
+            trd, ted = trd.coalesce(parts), ted.coalesce(parts)
+        out[f] = (trd.cache(), ted.cache())
     return out
 
 
@@ -425,7 +436,7 @@ def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism
     from concurrent.futures import ThreadPoolExecutor
     from spamsift.operators.split import stratified_folds
     folds = stratified_folds(rows, "is_spam", key_cols, k).cache()
-    prepared = fold_features(folds, k, key_cols=key_cols)
+    prepared = fold_features(folds, k, key_cols=key_cols, rows=folds.count())
 
     def run(job):
         name, f = job
@@ -466,7 +477,8 @@ def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEA
     from spamsift.operators.split import stratified_folds
     folds = stratified_folds(train, "is_spam", key_cols, k).cache()
     points = [(mf, nt, ms) for mf in max_features for nt in n_trees for ms in min_split]
-    prepared = {mf: fold_features(folds, k, mf, key_cols) for mf in max_features}
+    n = folds.count()
+    prepared = {mf: fold_features(folds, k, mf, key_cols, rows=n) for mf in max_features}
 
     def run(job):
         (mf, nt, ms), f = job
