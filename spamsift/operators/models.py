@@ -138,6 +138,21 @@ def forest(num_trees: int = 100, min_split: int = 5, seed: int = 42, weighted: b
     return rf
 
 
+def packed(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
+    """``df`` cached in about one partition per ``rows_per_partition`` rows.
+
+    Tree learners run one job per tree level over every partition; small
+    training sets spread thin over many partitions pay for tasks that do no
+    work.  Large ones keep their partitioning.
+    """
+    per = rows_per_partition or ROWS_PER_FIT_PARTITION
+    n = df.count()
+    parts = max(1, -(-n // per))
+    if parts < df.rdd.getNumPartitions():
+        df = df.coalesce(parts)
+    return df.cache()
+
+
 def fit_spam_pipeline(train: DataFrame, key_cols: list[str], text_col: str = "message",
                       label_col: str = "is_spam", mode: str = "ngram", max_features: int = FE.MAX_FEATURES,
                       min_df: int = FE.MIN_DF, classifier=None, weighted: bool = True) -> PipelineModel:
@@ -148,7 +163,7 @@ def fit_spam_pipeline(train: DataFrame, key_cols: list[str], text_col: str = "me
     data = train.withColumn("label", F.col(label_col).cast("double"))
     if weighted:
         data = with_class_weights(data, label_col)
-    data = feat.transform(data).select("features", "label", *(["_weight"] if weighted else [])).cache()
+    data = packed(feat.transform(data).select("features", "label", *(["_weight"] if weighted else [])))
     clf = classifier if classifier is not None else forest(weighted=weighted)
     model = clf.fit(data)
     data.unpersist()
@@ -529,7 +544,7 @@ def train_boosted_at(spark: SparkSession, data_dir: str) -> DataFrame:
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=1000, stepSize=0.1,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
                         validationIndicatorCol="_val", validationTol=1e-3)
-    m = gbt.fit(data.cache())
+    m = gbt.fit(packed(data))
     model = PipelineModel(stages=[*stages, m])
     scored = score(model, tagged).withColumnRenamed("is_spam", "label")
     q = split_quality(scored).select("split", "rows", F.lit(m.getNumTrees).cast("int").alias("rounds"),
