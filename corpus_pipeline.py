@@ -20,8 +20,6 @@ from spamsift.llm.tables import checkpointed
 from spamsift.session import run_dir
 from spamsift.sources.tables import read_table
 
-_TEXT_HASH = F.xxhash64("text").alias("text_hash")
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves too much or have too few words."""
@@ -30,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample towards documents like those labelled as good; the others go."""
-    rated = quality_weights(docs, read_table(spark, sf_dir, "labels")).withColumn("text_hash", _TEXT_HASH)
+    rated = quality_weights(docs, read_table(spark, sf_dir, "labels")).withColumn("text_hash", F.xxhash64("text"))
     scores = checkpointed(rated.select("doc_id", "text_hash", "log_weight"))
     kept = resampled(scores, ("doc_id", "text_hash")).select("doc_id", "text_hash").distinct()
     return _only(docs, kept)
@@ -38,7 +36,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, once."""
-    hashed = docs.withColumn("text_hash", _TEXT_HASH)
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     first = near_copies(hashed, ["doc_id", "text_hash"]).select("first.*").distinct()
     return _only(docs, first).dropDuplicates(["doc_id", "text"])
 
