@@ -54,7 +54,7 @@ class Transducer:
     grows again from the texts that follow, which changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 60_000):
         self.ranks, self.most_states = ranks, most_states
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.soonest: dict[bytes, int] = {}
@@ -241,7 +241,7 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
 class Codec:
     """Encodes and decodes whole texts with one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, most_pieces: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, most_pieces: int = 150_000):
         self.transducer = Transducer(ranks)
         self.pieces = splitter(pattern)
         self.tokens = {i: token for token, i in ranks.items()}
