@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; errors of the file system are raised, not taken for absence."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def require_columns(df: DataFrame, *cols: str) -> None:
     """Raise ``ValueError`` naming every listed column the frame lacks."""
     missing = [c for c in cols if c not in df.columns]
