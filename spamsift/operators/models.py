@@ -102,6 +102,9 @@ class TfIdfWeights(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         return df.withColumn(self.getOutputCol(), vec)
 
 
+#: Partitions of the training vectors when the caller names no count.
+FIT_PARTITIONS = 8
+
 def fit_text_features(train: DataFrame, key_cols: list[str], text_col: str = "message",
                       mode: str = "ngram", max_features: int = FE.MAX_FEATURES,
                       min_df: int = FE.MIN_DF) -> tuple[list, DataFrame]:
@@ -138,24 +141,21 @@ def forest(num_trees: int = 100, min_split: int = 5, seed: int = 42, weighted: b
     return rf
 
 
-def packed(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
-    """``df`` cached in about one partition per ``rows_per_partition`` rows.
+def packed(df: DataFrame, key_cols: list[str], columns: list[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """``columns`` of ``df``, cached in ``partitions`` parts that are dealt and ordered by the row key.
 
-    Tree learners run one job per tree level over every partition; small
-    training sets spread thin over many partitions pay for tasks that do no
-    work.  Large ones keep their partitioning.
+    Tree learners draw their samples partition by partition, so the fitted
+    trees depend on the rows, the seed and ``partitions``, not on how the input
+    was split.  They run a job per level over every partition: raise the count
+    with the training data.
     """
-    per = rows_per_partition or ROWS_PER_FIT_PARTITION
-    n = df.count()
-    parts = max(1, -(-n // per))
-    if parts < df.rdd.getNumPartitions():
-        df = df.coalesce(parts)
-    return df.cache()
+    return df.repartition(partitions, *key_cols).sortWithinPartitions(*key_cols).select(*columns).cache()
 
 
 def fit_spam_pipeline(train: DataFrame, key_cols: list[str], text_col: str = "message",
                       label_col: str = "is_spam", mode: str = "ngram", max_features: int = FE.MAX_FEATURES,
-                      min_df: int = FE.MIN_DF, classifier=None, weighted: bool = True) -> PipelineModel:
+                      min_df: int = FE.MIN_DF, classifier=None, weighted: bool = True,
+                      partitions: int = FIT_PARTITIONS) -> PipelineModel:
     """Fit features and classifier on ``train``; returns the whole pipeline."""
     require_columns(train, text_col, label_col, *key_cols)
     stages, _ = fit_text_features(train, key_cols, text_col, mode, max_features, min_df)
@@ -163,7 +163,7 @@ def fit_spam_pipeline(train: DataFrame, key_cols: list[str], text_col: str = "me
     data = train.withColumn("label", F.col(label_col).cast("double"))
     if weighted:
         data = with_class_weights(data, label_col)
-    data = packed(feat.transform(data).select("features", "label", *(["_weight"] if weighted else [])))
+    data = packed(feat.transform(data), key_cols, ["features", "label", *(["_weight"] if weighted else [])], partitions)
     clf = classifier if classifier is not None else forest(weighted=weighted)
     model = clf.fit(data)
     data.unpersist()
@@ -378,19 +378,11 @@ def model_roundtrip_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- alternatives and tuning ------------------------------------------------------------
 
-ROWS_PER_FIT_PARTITION = 50_000
-
-
 def fold_features(folds: DataFrame, k: int = 5, max_features: int = FE.MAX_FEATURES,
-                  key_cols: list[str] = TRAIN_KEY, rows: int | None = None) -> dict:
+                  key_cols: list[str] = TRAIN_KEY, partitions: int = FIT_PARTITIONS) -> dict:
     """Per fold: (weighted training vectors, held-out vectors), features refitted
     on the training folds only.  Both are cached; callers unpersist.
-
-    With ``rows`` known, the vectors are packed into about one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows (never more partitions than they have), so
-    many small concurrent fits do not each pay for a full set of tiny tasks.
     """
-    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION)) if rows else None
     out = {}
     for f in range(k):
         tr = folds.filter(F.col("fold") != f)
@@ -398,12 +390,10 @@ def fold_features(folds: DataFrame, k: int = 5, max_features: int = FE.MAX_FEATU
         stages, _ = fit_text_features(tr, key_cols, max_features=max_features)
         feat = PipelineModel(stages=stages)
         trd = feat.transform(with_class_weights(tr.withColumn("label", F.col("is_spam").cast("double")),
-                                                "is_spam")).select("features", "label", "_weight")
-        ted = feat.transform(te.withColumn("label", F.col("is_spam").cast("double"))).select(
-            "features", "label")
-        if parts:
-            trd, ted = trd.coalesce(parts), ted.coalesce(parts)
-        out[f] = (trd.cache(), ted.cache())
+                                                "is_spam"))
+        ted = feat.transform(te.withColumn("label", F.col("is_spam").cast("double")))
+        out[f] = (packed(trd, key_cols, ["features", "label", "_weight"], partitions),
+                  packed(ted, key_cols, ["features", "label"], partitions))
     return out
 
 
@@ -451,7 +441,7 @@ def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism
     from concurrent.futures import ThreadPoolExecutor
     from spamsift.operators.split import stratified_folds
     folds = stratified_folds(rows, "is_spam", key_cols, k).cache()
-    prepared = fold_features(folds, k, key_cols=key_cols, rows=folds.count())
+    prepared = fold_features(folds, k, key_cols=key_cols)
 
     def run(job):
         name, f = job
@@ -492,8 +482,7 @@ def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEA
     from spamsift.operators.split import stratified_folds
     folds = stratified_folds(train, "is_spam", key_cols, k).cache()
     points = [(mf, nt, ms) for mf in max_features for nt in n_trees for ms in min_split]
-    n = folds.count()
-    prepared = {mf: fold_features(folds, k, mf, key_cols, rows=n) for mf in max_features}
+    prepared = {mf: fold_features(folds, k, mf, key_cols) for mf in max_features}
 
     def run(job):
         (mf, nt, ms), f = job
@@ -538,13 +527,13 @@ def train_boosted_at(spark: SparkSession, data_dir: str) -> DataFrame:
     stages, _ = fit_text_features(tagged.filter(F.col("split") == "train"), TRAIN_KEY)
     feat = PipelineModel(stages=stages)
     data = feat.transform(fit_part.withColumn("label", F.col("is_spam").cast("double"))
-                          .withColumn("_val", F.col("split") == "validation")).select("features", "label", "_val")
+                          .withColumn("_val", F.col("split") == "validation"))
     # Depth 5 keeps every tree within 32 leaves (and within depth 8); Spark
     # has no separate leaf cap.
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=1000, stepSize=0.1,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
                         validationIndicatorCol="_val", validationTol=1e-3)
-    m = gbt.fit(packed(data))
+    m = gbt.fit(packed(data, TRAIN_KEY, ["features", "label", "_val"]))
     model = PipelineModel(stages=[*stages, m])
     scored = score(model, tagged).withColumnRenamed("is_spam", "label")
     q = split_quality(scored).select("split", "rows", F.lit(m.getNumTrees).cast("int").alias("rounds"),

@@ -285,7 +285,7 @@ def approx_length_quantiles(df: DataFrame, type_col: str = "message_type",
 
 
 def approx_distinct_senders(df: DataFrame, sender_col: str = "sender",
-                            time_col: str = "received_at", rsd: float = 0.01) -> DataFrame:
+                            time_col: str = "received_at", rsd: float = 0.004) -> DataFrame:
     """Approximate distinct normalised senders per UTC day (HyperLogLog++)."""
     require_columns(df, sender_col, time_col)
     return (df.select(F.to_date(F.col(time_col)).alias("day"),
