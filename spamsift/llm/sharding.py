@@ -17,8 +17,8 @@ def interleaved(df: DataFrame, shards: int, source: str = "source", key: tuple[s
     """Add ``shard`` (from 0) and ``slot``, the row's gapless place in its shard.
 
     Rows are shuffled within their source by a seeded hash of ``key``, then all
-    are put in the order of their fractional rank (rank by size of the source)
-    and cut into runs whose lengths differ by one row at most.  So each shard,
+    are put in the order of their fractional rank (rank by size of the source, with
+    a phase of its own so that small sources don't bunch) and cut into runs whose lengths differ by one row at most.  So each shard,
     and each stretch of it, holds every source in proportion.  Null is a source
     of its own; repeated rows have places of their own.  ``df`` is read more
     than once and must give the same rows each time.
@@ -26,7 +26,8 @@ def interleaved(df: DataFrame, shards: int, source: str = "source", key: tuple[s
     shuffled = df.withColumn("_hash", F.xxhash64(F.lit(seed), *key)).withColumn("_one", F.lit(1).cast("long"))
     shuffled = shuffled.withColumn("_bucket", F.shiftright("_hash", 64 - BUCKETS.bit_length() + 1))
     ranked = running_sum(shuffled, [source], "_bucket", ["_hash", *key], "_one", "_rank", "_size")
-    ranked = ranked.withColumn("_place", (F.col("_rank") - 0.5) / F.col("_size"))
+    phase = (F.pmod(F.xxhash64(F.lit(seed), source), F.lit(1 << 20)) + 0.5) / float(1 << 20)
+    ranked = ranked.withColumn("_place", (F.col("_rank") - phase) / F.col("_size"))
     ranked = ranked.withColumn("_bucket", F.floor(F.col("_place") * BUCKETS))
     placed = running_sum(ranked.drop("_rank", "_size"), [], "_bucket", ["_place", source, "_hash", *key],
                          "_one", "_at", "_all")
