@@ -105,6 +105,7 @@ class TfIdfWeights(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 #: Partitions of the training vectors when the caller names no count.
 FIT_PARTITIONS = 8
 
+
 def fit_text_features(train: DataFrame, key_cols: list[str], text_col: str = "message",
                       mode: str = "ngram", max_features: int = FE.MAX_FEATURES,
                       min_df: int = FE.MIN_DF) -> tuple[list, DataFrame]:
