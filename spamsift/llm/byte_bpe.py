@@ -54,7 +54,7 @@ class Transducer:
     grows again from the texts that follow, which changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 60_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 120_000):
         self.ranks, self.most_states = ranks, most_states
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.soonest: dict[bytes, int] = {}
@@ -171,14 +171,13 @@ class Transducer:
         Tokens before the earliest live configuration are certain; in a long
         piece they are put out on the way.
         """
-        if piece in self.ranks:
-            return [self.ranks[piece]]
+        if (whole := self.ranks.get(piece)) is not None:
+            return [whole]
         if len(self.states) > self.most_states:
             self._forget()
         ids: list[int] = []
+        state, ends = self.start, []
         for start in range(0, len(piece), LOOK):
-            if not start:
-                state, ends = self.start, []
             for byte in piece[start:start + LOOK]:
                 state, token = state.get(byte) or self._step(state, byte)
                 ends.append(token)
@@ -245,14 +244,19 @@ class Codec:
         self.transducer = Transducer(ranks)
         self.pieces = splitter(pattern)
         self.tokens = {i: token for token, i in ranks.items()}
+        self.packed = {i: i.to_bytes(4, "little") for i in self.tokens}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.most_pieces = most_pieces
 
     def _packed(self, piece: str) -> bytes:
-        packed = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        """Packed ids of a piece; of the short ones, those met lately are kept in two generations."""
+        packed = self.known.get(piece) or self.earlier.get(piece)
+        if not packed:
+            packed = b"".join([self.packed[i] for i in self.transducer.encode(piece.encode())])
         if len(piece) <= 64:
             if len(self.known) >= self.most_pieces:
-                self.known.clear()
+                self.known, self.earlier = {}, self.known
             self.known[piece] = packed
         return packed
 
