@@ -100,6 +100,17 @@ def classification_report(df: DataFrame, group_cols: list[str] | None = None, la
     return c.select(*g, F.explode(rows).alias("r")).select(*g, "r.*")
 
 
+def score_bucket(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
+    """A bucket number that rises with the score and is ever finer towards 0 and 1, where classifiers crowd.
+
+    Each halving of the distance to 0 or 1 has ``buckets`` buckets.
+    """
+    far = 64 * buckets
+    return (F.when(score <= 0, -far).when(score >= 1, far)
+            .when(score < 0.5, F.greatest(F.floor(F.log2(score) * buckets), F.lit(-far)))
+            .otherwise(F.floor(-F.log2(1 - score) * buckets))).cast("int")
+
+
 def score_steps(df: DataFrame, group_cols: list[str], label_col: str = "label",
                 score_col: str = "score", buckets: int = SCORE_BUCKETS) -> DataFrame:
     """One row per (group, distinct score) in descending score order.
@@ -121,8 +132,7 @@ def score_steps(df: DataFrame, group_cols: list[str], label_col: str = "label",
     s = (base.groupBy(*g, F.col(score_col).cast("double").alias("score"))
          .agg(F.count_if(F.col(label_col) == 1).alias("pos"),
               F.count_if(F.col(label_col) != 1).alias("neg")))
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(-1)), F.lit(buckets)).cast("int")
-    s = s.withColumn("b", b)
+    s = s.withColumn("b", score_bucket(F.col("score"), buckets))
     first_in_b = F.max_by(F.struct("pos", "neg"), F.col("score"))
     per_b = s.groupBy(*g, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"),
                                     F.count(F.lit(1)).alias("bn"), first_in_b.alias("bfirst"))
@@ -151,7 +161,7 @@ def score_steps(df: DataFrame, group_cols: list[str], label_col: str = "label",
     j = local.join(per_b, [*g, "b"])
     nxt = F.coalesce(F.col("lnext"), F.col("nfirst"))
     return j.select(
-        *g, "score", "pos", "neg",
+        *g, "b", "score", "pos", "neg",
         (F.col("opos") + F.col("lpos")).alias("tp"),
         (F.col("oneg") + F.col("lneg")).alias("fp"),
         (F.col("on") + F.col("lk")).cast("int").alias("k"),
@@ -171,18 +181,18 @@ def roc_curve(df: DataFrame, group_cols: list[str] | None = None, label_col: str
     st = score_steps(df, g, label_col, score_col)
     keep = ((F.col("k") == 0) | (F.col("k") == F.col("n_steps") - 1)
             | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg")))
-    pts = st.filter(keep).select(*g, F.col("score").alias("threshold"),
-                                 _divnull(F.col("fp"), F.col("N")).alias("fpr"),
-                                 _divnull(F.col("tp"), F.col("P")).alias("tpr"),
-                                 F.col("N"), F.col("P"))
-    start = (pts.select(*g, "N", "P").dropDuplicates(g)
-             .select(*g, F.lit(float("inf")).alias("threshold"),
-                     F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
-                     F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"), "N", "P"))
-    allp = pts.unionByName(start)
-    w = Window.partitionBy(*g).orderBy(F.col("threshold").desc())
-    return allp.select(*g, (F.row_number().over(w) - 1).cast("int").alias("point"),
-                       "threshold", "fpr", "tpr")
+    own = Window.partitionBy(*g, "b").orderBy(F.col("score").desc())
+    kept = st.filter(keep).withColumn("_n", F.row_number().over(own))
+    higher = Window.partitionBy(*g).orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = kept.groupBy(*g, "b").agg(F.count(F.lit(1)).alias("_c")).select(
+        *g, "b", F.coalesce(F.sum("_c").over(higher), F.lit(0)).alias("_before"))
+    pts = kept.join(offsets, [*g, "b"]).select(
+        *g, (F.col("_before") + F.col("_n")).cast("int").alias("point"), F.col("score").alias("threshold"),
+        _divnull(F.col("fp"), F.col("N")).alias("fpr"), _divnull(F.col("tp"), F.col("P")).alias("tpr"))
+    start = st.filter(F.col("k") == 0).select(
+        *g, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
+        F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
+    return start.unionByName(pts)
 
 
 def roc_auc(df: DataFrame, group_cols: list[str] | None = None, label_col: str = "label",

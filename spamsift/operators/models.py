@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import json
 import os
-import threading
+from concurrent.futures import ThreadPoolExecutor
+from statistics import fmean, stdev
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -34,10 +35,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
+from spamsift.functions.text import binarize_label_expr
 from spamsift.operators import evaluate as E
 from spamsift.operators import features as FE
-from spamsift.operators.split import stratified_split
-from spamsift.sources.tables import read_table, require_columns
+from spamsift.operators.split import holdout_split, stratified_folds, stratified_split
+from spamsift.session import run_dir
+from spamsift.sources.exports import write_metrics, write_report
+from spamsift.sources.tables import one_per_key, read_table, require_columns
 
 
 class MessageTerms(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -106,21 +110,23 @@ class TfIdfWeights(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 FIT_PARTITIONS = 8
 
 
-def fit_text_features(train: DataFrame, key_cols: list[str], text_col: str = "message",
-                      mode: str = "ngram", max_features: int = FE.MAX_FEATURES,
-                      min_df: int = FE.MIN_DF) -> tuple[list, DataFrame]:
-    """Fit the feature stages on ``train``; returns (stages, vocabulary table)."""
+def fit_vocabulary(train: DataFrame, key_cols: list[str], text_col: str = "message", mode: str = "ngram",
+                   max_features: int = FE.MAX_FEATURES, min_df: int = FE.MIN_DF) -> list[tuple[str, float]]:
+    """The (term, IDF) pairs of ``train``, most frequent first, so a smaller vocabulary is a beginning of it."""
     terms = MessageTerms(inputCol=text_col, outputCol="_terms", mode=mode)
     docs = FE.with_copies(terms.transform(train).select(*key_cols, "_terms"), key_cols).cache()
     vocab = FE.fit_vocabulary(docs, key_cols, "_terms", "copies", max_features, min_df)
     rows = vocab.orderBy(F.col("tf_total").desc(), F.col("term")).collect()
     docs.unpersist()
-    vocab = docs.sparkSession.createDataFrame(rows, vocab.schema) if rows else vocab
-    words = [r["term"] for r in rows] or ["\u0000"]
-    idf = [float(r["idf"]) for r in rows] or [0.0]
-    cv = CountVectorizerModel.from_vocabulary(words, inputCol="_terms", outputCol="_tf")
-    tfidf = TfIdfWeights(inputCol="_tf", outputCol="features", idf=idf, sublinear=(mode == "ngram"))
-    return [terms, cv, tfidf], vocab
+    return [(r["term"], float(r["idf"])) for r in rows] or [("\u0000", 0.0)]
+
+
+def feature_stages(vocabulary: list[tuple[str, float]], text_col: str = "message", mode: str = "ngram") -> list:
+    """The stages from raw text to TF-IDF vectors over a fitted vocabulary."""
+    words, idf = map(list, zip(*vocabulary))
+    return [MessageTerms(inputCol=text_col, outputCol="_terms", mode=mode),
+            CountVectorizerModel.from_vocabulary(words, inputCol="_terms", outputCol="_tf"),
+            TfIdfWeights(inputCol="_tf", outputCol="features", idf=idf, sublinear=(mode == "ngram"))]
 
 
 def with_class_weights(df: DataFrame, label_col: str, weight_col: str = "_weight") -> DataFrame:
@@ -159,7 +165,7 @@ def fit_spam_pipeline(train: DataFrame, key_cols: list[str], text_col: str = "me
                       partitions: int = FIT_PARTITIONS) -> PipelineModel:
     """Fit features and classifier on ``train``; returns the whole pipeline."""
     require_columns(train, text_col, label_col, *key_cols)
-    stages, _ = fit_text_features(train, key_cols, text_col, mode, max_features, min_df)
+    stages = feature_stages(fit_vocabulary(train, key_cols, text_col, mode, max_features, min_df), text_col, mode)
     feat = PipelineModel(stages=stages)
     data = train.withColumn("label", F.col(label_col).cast("double"))
     if weighted:
@@ -236,36 +242,32 @@ def select_features(imp: DataFrame, share: float = 0.95) -> DataFrame:
 # ---- the library model on the labelled message workbooks --------------------------------
 
 TRAIN_KEY = ["source_file", "row_no"]
-_CACHE: dict = {}
-_LOCK = threading.Lock()
 
 
-def _cache_key(data_dir: str, *params) -> tuple:
-    return (os.path.abspath(data_dir), *params)
+def labelled_split(df: DataFrame, key_cols: list[str] = TRAIN_KEY, text_col: str = "message",
+                   label_col: str = "is_spam") -> DataFrame:
+    """Labelled rows as (key, ``message``, ``is_spam``, ``split``); rows without a label take no part."""
+    require_columns(df, text_col, label_col, *key_cols)
+    rows = df.select(*key_cols, F.col(text_col).alias("message"), F.col(label_col).cast("int").alias("is_spam"))
+    return stratified_split(rows.filter(F.col("is_spam").isNotNull()), "is_spam", key_cols)
 
 
-def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = read_table(spark, data_dir, "sms_train")
-    require_columns(df, "message", "is_spam")
-    return df.filter(F.col("is_spam").isNotNull())
+def train_classifier(df: DataFrame, key_cols: list[str] = TRAIN_KEY, text_col: str = "message",
+                     label_col: str = "is_spam") -> tuple[PipelineModel, DataFrame]:
+    """Split a labelled table, fit the forest on its train part and score every row.
 
+    Returns the model and the scored rows with their ``split``, ``label``,
+    ``prediction`` and ``spam_probability``.  The model reads its text from a
+    column named ``message``, whatever the training column was called.
+    """
+    tagged = labelled_split(df, key_cols, text_col, label_col).cache()
+    model = fit_spam_pipeline(tagged.filter(F.col("split") == "train"), key_cols)
+    return model, score(model, tagged).withColumnRenamed("is_spam", "label").cache()
 
-def trained_spam_model(spark: SparkSession, data_dir: str) -> dict:
-    """Split, fit and score the library model once per process and table.
 
-    Returns a dict with the fitted ``model``, the tagged ``split`` table and
-    the ``scored`` split rows.
-    """
-    key = _cache_key(data_dir, "forest")
-    with _LOCK:
-        if key in _CACHE:
-            return _CACHE[key]
-        rows = labelled_training_rows(spark, data_dir)
-        tagged = stratified_split(rows, "is_spam", TRAIN_KEY).cache()
-        model = fit_spam_pipeline(tagged.filter(F.col("split") == "train"), TRAIN_KEY)
-        scored = score(model, tagged).withColumnRenamed("is_spam", "label").cache()
-        _CACHE[key] = {"model": model, "split": tagged, "scored": scored}
-        return _CACHE[key]
+def sms_classifier(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """``train_classifier`` on the labelled message workbooks as they are now."""
+    return train_classifier(read_table(spark, data_dir, "sms_train"))
 
 
 def split_quality(scored: DataFrame) -> DataFrame:
@@ -279,15 +281,16 @@ def split_quality(scored: DataFrame) -> DataFrame:
 
 
 def train_forest_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out quality of the class-weighted n-gram forest per split."""
-    t = trained_spam_model(spark, data_dir)
-    return split_quality(t["scored"]).select("split", "rows", "roc_auc", "f1")
+    """Hold-out quality of the class-weighted n-gram forest per split; the pipeline is saved."""
+    model, scored = sms_classifier(spark, data_dir)
+    save_model(model, os.path.join(run_dir(spark, "train_forest"), "spam_model"))
+    return split_quality(scored).select("split", "rows", "roc_auc", "f1")
 
 
 def split_metrics_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class report on the train and validation sets, accuracy on every row."""
-    t = trained_spam_model(spark, data_dir)
-    s = t["scored"].filter(F.col("split").isin("train", "validation"))
+    _, scored = sms_classifier(spark, data_dir)
+    s = scored.filter(F.col("split").isin("train", "validation"))
     rep = E.classification_report(s, ["split"])
     acc = rep.filter(F.col("class") == "accuracy").select("split", F.col("f1").alias("accuracy"))
     return (rep.filter(F.col("class") != "accuracy").join(acc, "split")
@@ -296,7 +299,6 @@ def split_metrics_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_messages(model: PipelineModel, traffic: DataFrame, key_col: str = "msg_id") -> DataFrame:
     """One row per distinct message id with prediction and spam probability."""
-    from spamsift.sources.tables import one_per_key
     t = "received_at" if "received_at" in traffic.columns else None
     base = one_per_key(traffic.select(key_col, "message", *([t] if t else [])), [key_col], t)
     return score(model, base.select(key_col, "message")).select(
@@ -304,32 +306,30 @@ def score_messages(model: PipelineModel, traffic: DataFrame, key_col: str = "msg
 
 
 def score_messages_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = trained_spam_model(spark, data_dir)["model"]
+    model, _ = sms_classifier(spark, data_dir)
     return score_messages(model, read_table(spark, data_dir, "sms_traffic"))
 
 
-def baseline_model(spark: SparkSession, data_dir: str) -> dict:
-    """The audit's baseline: unigram TF-IDF and an unweighted forest on 70/30."""
-    key = _cache_key(data_dir, "baseline")
-    with _LOCK:
-        if key in _CACHE:
-            return _CACHE[key]
-        from spamsift.functions.text import binarize_label_expr
-        from spamsift.operators.split import holdout_split
-        rev = read_table(spark, data_dir, "spam_reviews")
-        rows = rev.select("id", F.coalesce(F.col("message"), F.lit("")).alias("message"),
-                          binarize_label_expr("human_label").alias("is_spam"), "human_label", "note")
-        tagged = holdout_split(rows, ["id"], 0.3).cache()
-        model = fit_spam_pipeline(tagged.filter(F.col("split") == "train"), ["id"], mode="unigram",
-                                  min_df=1, weighted=False)
-        scored = score(model, tagged).withColumnRenamed("is_spam", "label").cache()
-        _CACHE[key] = {"model": model, "split": tagged, "scored": scored}
-        return _CACHE[key]
+def train_baseline(reviews: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The audit's baseline: unigram TF-IDF and an unweighted forest on 70/30; (model, scored rows)."""
+    rows = reviews.select("id", F.coalesce(F.col("message"), F.lit("")).alias("message"),
+                          binarize_label_expr("human_label").alias("is_spam"))
+    tagged = holdout_split(rows, ["id"], 0.3).cache()
+    model = fit_spam_pipeline(tagged.filter(F.col("split") == "train"), ["id"], mode="unigram", min_df=1,
+                              weighted=False)
+    return model, score(model, tagged).withColumnRenamed("is_spam", "label").cache()
 
 
 def train_baseline_forest_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split sizes and test quality of the audit's baseline, in one aggregate."""
-    s = baseline_model(spark, data_dir)["scored"]
+    """Split sizes and test quality of the audit's baseline; the test part's class report is written as text."""
+    _, scored = train_baseline(read_table(spark, data_dir, "spam_reviews"))
+    write_report(E.classification_report(scored.filter(F.col("split") == "test")),
+                 os.path.join(run_dir(spark, "train_baseline_forest"), "class_report"))
+    return baseline_quality(scored)
+
+
+def baseline_quality(s: DataFrame) -> DataFrame:
+    """Split sizes and test metrics of scored rows, in one aggregate."""
     test = F.col("split") == "test"
     y, p = F.col("label"), F.col("prediction")
     a = s.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -342,20 +342,19 @@ def train_baseline_forest_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = top_importances(feature_importances(trained_spam_model(spark, data_dir)["model"], spark), 20)
-    b = top_importances(feature_importances(baseline_model(spark, data_dir)["model"], spark), 10)
+    f = top_importances(feature_importances(sms_classifier(spark, data_dir)[0], spark), 20)
+    b = top_importances(feature_importances(train_baseline(read_table(spark, data_dir, "spam_reviews"))[0], spark), 10)
     return (f.select(F.lit("forest").alias("model"), "*")
             .unionByName(b.select(F.lit("baseline").alias("model"), "*")))
 
 
 def select_features_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_features(feature_importances(trained_spam_model(spark, data_dir)["model"], spark))
+    return select_features(feature_importances(sms_classifier(spark, data_dir)[0], spark))
 
 
 def model_roundtrip(spark: SparkSession, model: PipelineModel, traffic_path: str, path: str) -> DataFrame:
     """Save, reload in a new session and score with both; one row per message."""
     save_model(model, path)
-    from spamsift.sources.tables import one_per_key
     before = score(model, one_per_key(spark.read.parquet(traffic_path).select("msg_id", "message", "received_at"),
                                       ["msg_id"], "received_at").select("msg_id", "message")).select(
         "msg_id", F.col("prediction").alias("prediction_before"),
@@ -371,30 +370,33 @@ def model_roundtrip(spark: SparkSession, model: PipelineModel, traffic_path: str
 
 
 def model_roundtrip_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spamsift.session import run_dir
-    model = trained_spam_model(spark, data_dir)["model"]
+    model, _ = sms_classifier(spark, data_dir)
     path = os.path.join(run_dir(spark, "model_roundtrip"), "model")
     return model_roundtrip(spark, model, os.path.join(data_dir, "sms_traffic.parquet"), path)
 
 
 # ---- alternatives and tuning ------------------------------------------------------------
 
-def fold_features(folds: DataFrame, k: int = 5, max_features: int = FE.MAX_FEATURES,
+def fold_features(folds: DataFrame, sizes: tuple[int, ...] = (FE.MAX_FEATURES,), k: int = 5,
                   key_cols: list[str] = TRAIN_KEY, partitions: int = FIT_PARTITIONS) -> dict:
-    """Per fold: (weighted training vectors, held-out vectors), features refitted
-    on the training folds only.  Both are cached; callers unpersist.
+    """Per (vocabulary size, fold): weighted training vectors, held-out vectors and the number of terms.
+
+    Each fold's vocabulary is fitted once, on its training rows, at the largest
+    size; smaller ones are its beginnings.  Sizes that the fold's terms don't
+    fill share one entry.  All are cached; callers unpersist.
     """
     out = {}
     for f in range(k):
-        tr = folds.filter(F.col("fold") != f)
-        te = folds.filter(F.col("fold") == f)
-        stages, _ = fit_text_features(tr, key_cols, max_features=max_features)
-        feat = PipelineModel(stages=stages)
-        trd = feat.transform(with_class_weights(tr.withColumn("label", F.col("is_spam").cast("double")),
-                                                "is_spam"))
-        ted = feat.transform(te.withColumn("label", F.col("is_spam").cast("double")))
-        out[f] = (packed(trd, key_cols, ["features", "label", "_weight"], partitions),
-                  packed(ted, key_cols, ["features", "label"], partitions))
+        parts = folds.withColumn("label", F.col("is_spam").cast("double"))
+        train, held_out = parts.filter(F.col("fold") != f), parts.filter(F.col("fold") == f)
+        vocabulary = fit_vocabulary(train, key_cols, max_features=max(sizes))
+        shared = {}
+        for terms in {min(size, len(vocabulary)) for size in sizes}:
+            features = PipelineModel(stages=feature_stages(vocabulary[:terms]))
+            shared[terms] = (packed(features.transform(with_class_weights(train, "is_spam")), key_cols,
+                                    ["features", "label", "_weight"], partitions),
+                             packed(features.transform(held_out), key_cols, ["features", "label"], partitions), terms)
+        out |= {(size, f): shared[min(size, len(vocabulary))] for size in sizes}
     return out
 
 
@@ -439,20 +441,18 @@ def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism
     (model, fold) fits run from a thread pool, since Spark schedules jobs
     from several threads at once.  Mean and sample std of each metric.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    from spamsift.operators.split import stratified_folds
     folds = stratified_folds(rows, "is_spam", key_cols, k).cache()
-    prepared = fold_features(folds, k, key_cols=key_cols)
+    prepared = fold_features(folds, k=k, key_cols=key_cols)
 
     def run(job):
         name, f = job
-        trd, ted = prepared[f]
+        trd, ted, _ = prepared[FE.MAX_FEATURES, f]
         return name, f, _metrics_of(_fold_counts(COMPARED_MODELS[name]().fit(trd), ted))
 
     jobs = [(m, f) for m in COMPARED_MODELS for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as ex:
         results = list(ex.map(run, jobs))
-    for trd, ted in prepared.values():
+    for trd, ted, _ in prepared.values():
         trd.unpersist()
         ted.unpersist()
     long = [(name, f, metric, float(v)) for name, f, m in results for metric, v in m.items()]
@@ -461,7 +461,7 @@ def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism
 
 
 def compare_models_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_models(spark, labelled_training_rows(spark, data_dir))
+    return compare_models(spark, read_table(spark, data_dir, "sms_train").filter(F.col("is_spam").isNotNull()))
 
 
 GRID_MAX_FEATURES = (3000, 5000, 10000)
@@ -474,58 +474,48 @@ def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEA
                 key_cols: list[str] = TRAIN_KEY) -> tuple[DataFrame, PipelineModel]:
     """Grid search ranked by mean spam-class F1 over ``k`` stratified folds.
 
-    Features are refitted inside each fold, once per vocabulary size, and
-    shared by the forests of that size; forests are fitted from a thread
-    pool.  The best point (earliest in grid order on ties) is refitted on the
+    The vocabulary is refitted inside each fold and shared by all its forests;
+    forests are fitted from a thread pool.  The best point (earliest in grid order on ties) is refitted on the
     whole of ``train``.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    from spamsift.operators.split import stratified_folds
     folds = stratified_folds(train, "is_spam", key_cols, k).cache()
     points = [(mf, nt, ms) for mf in max_features for nt in n_trees for ms in min_split]
-    prepared = {mf: fold_features(folds, k, mf, key_cols) for mf in max_features}
+    prepared = fold_features(folds, max_features, k, key_cols)
+
+    # Points that differ only in a size their fold's terms don't fill have the same forest; it is fitted once.
+    jobs = {(prepared[mf, f][2], nt, ms, f): prepared[mf, f] for mf, nt, ms in points for f in range(k)}
 
     def run(job):
-        (mf, nt, ms), f = job
-        trd, ted = prepared[mf][f]
-        c = _fold_counts(forest(num_trees=nt, min_split=ms).fit(trd), ted)
-        return (mf, nt, ms), f, _metrics_of(c)["f1"]
+        (_, nt, ms, _), (trd, ted, _) = job
+        return _metrics_of(_fold_counts(forest(num_trees=nt, min_split=ms).fit(trd), ted))["f1"]
 
-    jobs = [(p, f) for p in points for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as ex:
-        results = list(ex.map(run, jobs))
-    for per in prepared.values():
-        for trd, ted in per.values():
-            trd.unpersist()
-            ted.unpersist()
-    rows = [(mf, nt, ms, f, float(f1)) for (mf, nt, ms), f, f1 in results]
-    res = spark.createDataFrame(rows, "max_features int, n_trees int, min_split int, fold int, f1 double")
-    order = {p: i for i, p in enumerate(points)}
-    summary = res.groupBy("max_features", "n_trees", "min_split").agg(F.avg("f1").alias("mean_f1"),
-                                                                       F.stddev_samp("f1").alias("std_f1"))
-    summ = summary.collect()
-    best = max(summ, key=lambda r: (r["mean_f1"], -order[(r["max_features"], r["n_trees"], r["min_split"])]))
-    bkey = (best["max_features"], best["n_trees"], best["min_split"])
-    out = summary.withColumn("is_best", (F.col("max_features") == bkey[0]) & (F.col("n_trees") == bkey[1])
-                             & (F.col("min_split") == bkey[2]))
+        found = dict(zip(jobs, ex.map(run, jobs.items())))
+    for trd, ted, _ in prepared.values():
+        trd.unpersist()
+        ted.unpersist()
+    scores = {(mf, nt, ms): [found[prepared[mf, f][2], nt, ms, f] for f in range(k)] for mf, nt, ms in points}
+    bkey = max(points, key=lambda p: fmean(scores[p]))  # the first of equals
+    out = spark.createDataFrame([(*p, fmean(s), stdev(s), p == bkey) for p, s in scores.items()],
+                                "max_features int, n_trees int, min_split int, mean_f1 double, std_f1 double, is_best boolean")
     refit = fit_spam_pipeline(train, key_cols, max_features=bkey[0],
                               classifier=forest(num_trees=bkey[1], min_split=bkey[2]))
     return out, refit
 
 
 def grid_search_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = trained_spam_model(spark, data_dir)
-    train = t["split"].filter(F.col("split") == "train")
-    out, _ = grid_search(spark, train)
+    """The score of every grid point; the refitted best model's term importances are written aside."""
+    tagged = labelled_split(read_table(spark, data_dir, "sms_train"))
+    out, best = grid_search(spark, tagged.filter(F.col("split") == "train"))
+    write_metrics(feature_importances(best, spark), os.path.join(run_dir(spark, "grid_search"), "importances.json"))
     return out
 
 
 def train_boosted_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with early stopping on the validation split."""
-    t = trained_spam_model(spark, data_dir)
-    tagged = t["split"]
+    tagged = labelled_split(read_table(spark, data_dir, "sms_train")).cache()
     fit_part = tagged.filter(F.col("split").isin("train", "validation"))
-    stages, _ = fit_text_features(tagged.filter(F.col("split") == "train"), TRAIN_KEY)
+    stages = feature_stages(fit_vocabulary(tagged.filter(F.col("split") == "train"), TRAIN_KEY))
     feat = PipelineModel(stages=stages)
     data = feat.transform(fit_part.withColumn("label", F.col("is_spam").cast("double"))
                           .withColumn("_val", F.col("split") == "validation"))

@@ -19,8 +19,8 @@ from spamsift.operators import evaluate as E
 from spamsift.operators import models as M
 from spamsift.operators import profile as Pr
 from spamsift.session import run_dir
-from spamsift.sources.exports import write_metrics, write_table
-from spamsift.sources.tables import read_table, require_columns
+from spamsift.sources.exports import write_metrics, write_report, write_table
+from spamsift.sources.tables import one_per_key, read_table, require_columns
 
 
 def analyze_job(df: DataFrame, out_dir: str | None, text_col: str = "message",
@@ -40,29 +40,89 @@ def analyze_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_job(read_table(spark, data_dir, "sms_train"), run_dir(spark, "analyze"))
 
 
-def train_job(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, str]:
-    """Clean, split, fit n-gram TF-IDF and the weighted forest, save, report.
+def train_job(rows: DataFrame, out_dir: str, key_cols: list[str] = M.TRAIN_KEY, text_col: str = "message",
+              label_col: str = "is_spam") -> tuple[DataFrame, str]:
+    """Clean, split, fit n-gram TF-IDF and the weighted forest on any labelled table; save and report.
 
-    Returns the per-split quality table and the saved model path.
+    Returns the per-split quality table and the saved model's path.
     """
-    t = M.trained_spam_model(spark, data_dir)
-    model_path = M.save_model(t["model"], os.path.join(out_dir, "spam_model"))
-    scored = t["scored"]
+    model, scored = M.train_classifier(rows, key_cols, text_col, label_col)
+    model_path = M.save_model(model, os.path.join(out_dir, "spam_model"))
+    path = os.path.join(out_dir, "training_results.json")
     quality = M.split_quality(scored).select("split", "rows", "spam_rows", "accuracy", "precision", "recall",
                                              "f1", "roc_auc")
-    test = scored.filter(F.col("split") == "test")
-    write_metrics(quality, os.path.join(out_dir, "training_results.json"))
-    write_metrics(E.roc_curve(test, score_col="spam_probability"), os.path.join(out_dir, "roc_curve.json"))
-    write_metrics(E.pr_curve(test, score_col="spam_probability"), os.path.join(out_dir, "pr_curve.json"))
-    sweep = E.threshold_sweep(test, score_col="spam_probability")
+    write_metrics(quality, path)
+    write_curves(scored.filter(F.col("split") == "test"), out_dir, [], "spam_probability")
+    return rows.sparkSession.read.schema(quality.schema).json(path), model_path
+
+
+def write_curves(scores: DataFrame, out_dir: str, group_cols: list[str], score_col: str = "score") -> None:
+    """Write ROC and precision-recall curves, the threshold sweep and the best threshold."""
+    g = group_cols
+    write_metrics(E.roc_curve(scores, g, score_col=score_col), os.path.join(out_dir, "roc_curve.json"), one_file=False)
+    write_metrics(E.pr_curve(scores, g, score_col=score_col), os.path.join(out_dir, "pr_curve.json"), one_file=False)
+    sweep = E.threshold_sweep(scores, g, score_col=score_col)
     write_metrics(sweep, os.path.join(out_dir, "threshold_sweep.json"))
-    write_metrics(E.best_threshold(sweep), os.path.join(out_dir, "best_threshold.json"))
-    return quality, model_path
+    write_metrics(E.best_threshold(sweep, g), os.path.join(out_dir, "best_threshold.json"))
 
 
 def train_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    quality, _ = train_job(spark, data_dir, run_dir(spark, "train"))
-    return quality
+    return train_job(read_table(spark, data_dir, "sms_train"), run_dir(spark, "train"))[0]
+
+
+def train_reviews_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job on human-reviewed messages, with any spam class as label 1."""
+    reviews = read_table(spark, data_dir, "spam_reviews").withColumn("label", T.binarize_label_expr("human_label"))
+    return train_job(reviews, run_dir(spark, "train_reviews"), ["id"], "message", "label")[0]
+
+
+def tuned_train_job(rows: DataFrame, out_dir: str, key_cols: list[str] = M.TRAIN_KEY) -> DataFrame:
+    """Search the parameter grid on the train part, save the refitted best model and list its top terms.
+
+    Every grid point's score and the model's validation and test metrics are written too.
+    """
+    spark = rows.sparkSession
+    tagged = M.labelled_split(rows, key_cols).cache()
+    grid, model = M.grid_search(spark, tagged.filter(F.col("split") == "train"), key_cols=key_cols)
+    write_metrics(grid, os.path.join(out_dir, "grid.json"))
+    M.save_model(model, os.path.join(out_dir, "spam_model"))
+    held_out = M.score(model, tagged.filter(F.col("split") != "train")).withColumnRenamed("is_spam", "label")
+    write_metrics(M.split_quality(held_out), os.path.join(out_dir, "tuned_results.json"))
+    best = grid.filter("is_best").select("max_features", "n_trees", "min_split")
+    return M.top_importances(M.feature_importances(model, spark), 20).select(
+        "*", *[F.lit(value).alias(name) for name, value in best.first().asDict().items()])
+
+
+def tuned_train_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuned_train_job(read_table(spark, data_dir, "sms_train"), run_dir(spark, "tuned_train"))
+
+
+def evaluate_saved_model(model_path: str, reviews: DataFrame, out_dir: str, text_col: str = "message",
+                         label_col: str = "human_label") -> DataFrame:
+    """How much of each human class a saved model flags; full metrics and misclassified rows are written.
+
+    Every row counts.  Labels only group and grade: the model never sees them.
+    """
+    require_columns(reviews, text_col, label_col)
+    model = M.load_model(model_path)
+    rows = reviews.select(F.col(text_col).alias("message"), F.col(label_col).alias("human_label"))
+    write_table(M.score(model, rows), os.path.join(out_dir, "predictions.parquet"))
+    scored = reviews.sparkSession.read.parquet(os.path.join(out_dir, "predictions.parquet"))
+    graded = scored.withColumn("label", T.binarize_label_expr("human_label")).withColumnRenamed("spam_probability", "score")
+    write_metrics(E.evaluation_metrics(graded, []), os.path.join(out_dir, "metrics.json"))
+    write_metrics(E.confusion_matrix(graded, []), os.path.join(out_dir, "confusion_matrix.json"))
+    write_metrics(E.classification_report(graded, []), os.path.join(out_dir, "classification_report.json"))
+    write_curves(graded, out_dir, [])
+    write_table(E.misclassified(graded), os.path.join(out_dir, "misclassified.csv"), bom=True)
+    return scored.groupBy("human_label").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == 1).alias("flagged"),
+        F.avg("prediction").alias("flagged_share"), F.avg("spam_probability").alias("mean_probability"))
+
+
+def evaluate_saved_model_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "evaluate_saved_model")
+    _, model_path = train_job(read_table(spark, data_dir, "sms_train"), os.path.join(out, "train"))
+    return evaluate_saved_model(model_path, read_table(spark, data_dir, "spam_reviews"), out)
 
 
 def predict_job(spark: SparkSession, model_path: str, messages: DataFrame, out_dir: str | None,
@@ -77,7 +137,6 @@ def predict_job(spark: SparkSession, model_path: str, messages: DataFrame, out_d
         if c in messages.columns:
             raise ValueError(f"output column {c!r} already exists in the input")
     model = M.load_model(model_path)
-    from spamsift.sources.tables import one_per_key
     base = one_per_key(messages, [key_col], "received_at" if "received_at" in messages.columns else None,
                        text_col)
     base = base.withColumn("message_processed", T.normalize_text_expr(text_col))
@@ -94,7 +153,7 @@ def predict_job(spark: SparkSession, model_path: str, messages: DataFrame, out_d
 
 def predict_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "predict")
-    _, model_path = train_job(spark, data_dir, os.path.join(out, "train"))
+    _, model_path = train_job(read_table(spark, data_dir, "sms_train"), os.path.join(out, "train"))
     scored = predict_job(spark, model_path, read_table(spark, data_dir, "sms_traffic"), out)
     return scored.select("msg_id", "message_processed", "prediction", "spam_probability")
 
@@ -108,9 +167,7 @@ def evaluate_job(scores: DataFrame, out_dir: str | None, group_cols: list[str] =
     if out_dir:
         write_metrics(E.confusion_matrix(s, g), os.path.join(out_dir, "confusion_matrix.json"))
         write_metrics(E.classification_report(s, g), os.path.join(out_dir, "classification_report.json"))
-        write_metrics(E.roc_curve(s, g), os.path.join(out_dir, "roc_curve.json"))
-        write_metrics(E.pr_curve(s, g), os.path.join(out_dir, "pr_curve.json"))
-        write_metrics(E.threshold_sweep(s, g), os.path.join(out_dir, "threshold_sweep.json"))
+        write_curves(s, out_dir, g)
         write_table(E.misclassified(s), os.path.join(out_dir, "misclassified.csv"), bom=True)
         write_metrics(metrics, os.path.join(out_dir, "evaluation_results.json"))
     return metrics
@@ -162,6 +219,7 @@ def audit_profile_job(reviews: DataFrame, out_dir: str | None) -> DataFrame:
     prof = audit_profile(reviews)
     if out_dir:
         write_metrics(prof, os.path.join(out_dir, "audit_profile.json"))
+        write_report(prof.orderBy("human_label", "metric"), os.path.join(out_dir, "audit_profile"))
     return prof
 
 
@@ -178,7 +236,7 @@ def label_audit_job(spark: SparkSession, data_dir: str, out_dir: str, analyze_on
         F.lit("profile").alias("section"), "metric", F.col("human_label").alias("key"), "value")
     if analyze_only:
         return prof
-    base = M.train_baseline_forest_at(spark, data_dir)
+    base = M.baseline_quality(M.train_baseline(reviews)[1])
     base_long = base.select(*[F.col(c).cast("double") for c in base.columns]).unpivot(
         [], base.columns, "metric", "value").select(F.lit("baseline").alias("section"), "metric",
                                                     F.lit(None).cast("string").alias("key"), "value")

@@ -88,13 +88,22 @@ def read_written_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return raw.toDF(*names)
 
 
-def write_metrics(df: DataFrame, path: str, mode: str = "error") -> str:
-    """Write a (small) metrics table as one JSON-lines document.
+def write_metrics(df: DataFrame, path: str, mode: str = "error", one_file: bool = True) -> str:
+    """Write a metrics table as JSON lines; numbers stay JSON numbers.
 
-    Metric tables have one row per metric and group, so a single output file
-    is cheap; numbers stay JSON numbers.
+    Tables with one row per metric and group make a single document.  For
+    tables that grow with the data, such as curves, pass ``one_file=False``.
     """
-    df.coalesce(1).write.mode(mode).json(path)
+    (df.coalesce(1) if one_file else df).write.mode(mode).json(path)
+    return path
+
+
+def write_report(df: DataFrame, path: str) -> str:
+    """Write a small table as tab-separated text for reading, one line per row under a line of names."""
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    lines = df.coalesce(1).select(F.concat_ws("\t", *cells).alias("value"))
+    header = df.sparkSession.createDataFrame([("\t".join(df.columns),)], "value string")
+    header.union(lines).coalesce(1).write.text(path)
     return path
 
 
