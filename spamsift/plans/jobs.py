@@ -109,7 +109,8 @@ def evaluate_saved_model(model_path: str, reviews: DataFrame, out_dir: str, text
     write_table(M.score(model, rows), os.path.join(out_dir, "predictions.parquet"))
     scored = reviews.sparkSession.read.parquet(os.path.join(out_dir, "predictions.parquet"))
     graded = scored.withColumn("label", T.binarize_label_expr("human_label")).withColumnRenamed("spam_probability", "score")
-    write_metrics(E.evaluation_metrics(graded, []), os.path.join(out_dir, "metrics.json"))
+    by_model = graded.withColumn("model_name", F.lit(os.path.basename(model_path)))
+    write_metrics(E.evaluation_metrics(by_model, ["model_name"]), os.path.join(out_dir, "metrics.json"))
     write_metrics(E.confusion_matrix(graded, []), os.path.join(out_dir, "confusion_matrix.json"))
     write_metrics(E.classification_report(graded, []), os.path.join(out_dir, "classification_report.json"))
     write_curves(graded, out_dir, [])
