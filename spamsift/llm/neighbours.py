@@ -24,8 +24,9 @@ from spamsift.sources.tables import read_table
 TABLES, DIRECTIONS, WIDTH = 6, 6, 2.0
 #: Chance that the visited buckets of all tables together hold a neighbour.
 SUCCESS = 0.985
-#: Rows and queries the neighbours' distance is estimated on, at most; queries sent to the executors at once.
-MOST_SAMPLED, MOST_PROBES, QUERY_BLOCK = 20_000, 200, 2_048
+#: Queries the neighbours' distance is measured for, at most; queries sent to the executors at once.
+MOST_PROBES, QUERY_BLOCK = 200, 2_048
+FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass
@@ -94,21 +95,60 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(float)
 
 
-def reach_of(rows: DataFrame, queries: DataFrame, k: int, total: int) -> float:
-    """The distance within which most queries have their ``k`` nearest of ``total`` rows, from a bounded sample."""
-    order = (F.xxhash64("id"), "id")
-    some = _matrix(rows.orderBy(*order).limit(MOST_SAMPLED).toPandas()["vector"])
-    asked = _matrix(queries.orderBy(*order).limit(MOST_PROBES).toPandas()["vector"])
-    share = min(1.0, (k + 1) / total)
-    nearest = [np.quantile(np.linalg.norm(some - q, axis=1), share) for q in asked]
-    return max(float(np.quantile(nearest, 0.9)), 1e-9)
+def reach_of(rows: DataFrame, queries: DataFrame, k: int) -> float:
+    """The distance within which most queries have their ``k`` nearest rows.
+
+    It is measured on all rows for a bounded number of queries.  Queries whose
+    neighbours all equal them don't count: equal vectors share every bucket.
+    """
+    asked = queries.orderBy(F.xxhash64("id"), "id").limit(MOST_PROBES).toPandas()
+    compared = rows.mapInPandas(_compared(asked["id"].to_numpy(), _matrix(asked["vector"]), k), FOUND)
+    furthest = _ranked(compared, k).groupBy("query_id").agg(F.max("score").alias("score")).where("score > 0").collect()
+    return max(float(np.quantile([r.score for r in furthest], 0.9)), 1e-9) if furthest else 1e-9
+
+
+def _closest(best: tuple[np.ndarray, np.ndarray], scores: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` smallest distances of ``best`` and the new candidates, each name once."""
+    if len(best[0]) == k:
+        near = scores <= best[0][-1]
+        scores, names = scores[near], names[near]
+    scores, names = np.concatenate((best[0], scores)), np.concatenate((best[1], names))
+    first = np.lexsort((names, scores))
+    first = first[np.sort(np.unique(names[first], return_index=True)[1])][:k]
+    return scores[first], names[first]
+
+
+def _none(queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.empty(0), np.empty(0, np.int64))] * len(queries)
+
+
+def _found(ids: np.ndarray, best: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    for i, (scores, names) in enumerate(best):
+        if len(names):
+            yield pd.DataFrame({"query_id": ids[i], "vec_id": names, "score": scores})
+
+
+def _compared(ids: np.ndarray, queries: np.ndarray, k: int):
+    """Reads rows and yields each query's ``k`` nearest among them, from the distances to all."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = _none(queries)
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys, vectors = batch["id"].to_numpy(), _matrix(batch["vector"])
+            for i, query in enumerate(queries):
+                away, other = vectors - query, keys != ids[i]
+                best[i] = _closest(best[i], np.sqrt(np.einsum("nd,nd->n", away, away))[other], keys[other], k)
+        yield from _found(ids, best)
+
+    return read
 
 
 def _searched(tables: Tables, ids: np.ndarray, queries: np.ndarray, k: int):
     """Reads rows and yields each query's ``k`` nearest candidates among them."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         visits = [tables.probes(q) for q in queries]
-        best: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0), np.empty(0, np.int64))] * len(queries)
+        best = _none(queries)
         for batch in batches:
             if not len(batch):
                 continue
@@ -124,18 +164,19 @@ def _searched(tables: Tables, ids: np.ndarray, queries: np.ndarray, k: int):
                     for start, end in zip(starts[starts < ends], ends[starts < ends]):
                         found[order[table, start:end]] = True
                 near = np.flatnonzero(found & (keys != ids[i]))
-                scores = np.concatenate((best[i][0], np.sqrt(((vectors[near] - queries[i]) ** 2).sum(1))))
-                names = np.concatenate((best[i][1], keys[near]))
-                first = np.lexsort((names, scores))
-                first = first[np.sort(np.unique(names[first], return_index=True)[1])][:k]
-                best[i] = scores[first], names[first]
-        for i, (scores, names) in enumerate(best):
-            if len(names):
-                yield pd.DataFrame({"query_id": ids[i], "vec_id": names, "score": scores})
+                best[i] = _closest(best[i], np.sqrt(((vectors[near] - queries[i]) ** 2).sum(1)), keys[near], k)
+        yield from _found(ids, best)
 
     return read
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest of what was found in all parts of the rows, with ``rank`` from 1."""
+    merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return merged.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def nearest(df: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 10) -> DataFrame:
     """Each query's ``k`` nearest rows found, with ``rank`` from 1 and the Euclidean distance as ``score``.
 
@@ -146,18 +187,16 @@ def nearest(df: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str
     leaves out take no part.
     """
     rows, asked = usable(df, key, vector), usable(queries, key, vector).dropDuplicates(["id"])
-    total, count = rows.count(), asked.count()
+    first, count = rows.first(), asked.count()
     found = None
-    tables = Tables.draw(len(rows.first().vector), reach_of(rows, asked, k, total)) if total and count else None
+    tables = Tables.draw(len(first.vector), reach_of(rows, asked, k)) if first and count else None
     blocks = -(-count // QUERY_BLOCK)
     for block in range(max(1, blocks)):
         own = asked.where(F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))) == block).orderBy("id").toPandas()
         searched = _searched(tables, own["id"].to_numpy(), _matrix(own["vector"]) if len(own) else [], k)
-        part = rows.mapInPandas(searched, "query_id long, vec_id long, score double")
+        part = rows.mapInPandas(searched, FOUND)
         found = part if found is None else found.unionByName(part)
-    merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def neighbours_at(spark: SparkSession, data_dir: str) -> DataFrame:

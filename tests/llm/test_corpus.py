@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from spamsift.llm import (byte_bpe, chat_tree, mixing, near_copies, neighbours, repetition, resampling, sharding,
                           toxicity, warc)
@@ -157,6 +158,19 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_among_many_rows(spark):
+    size, total = 12, 600_000
+    df = spark.range(total, numPartitions=4).selectExpr("id AS vec_id", "transform(sequence(1, %d), i -> xxhash64(id, i) / 9e18D) AS embedding" % size)
+    queries = df.orderBy(F.xxhash64("vec_id")).limit(30).cache()
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(df, queries).collect()}
+    points = np.stack(df.toPandas()["embedding"].to_list())
+    best = set()
+    for query in [r.vec_id for r in queries.collect()]:
+        scores = ((points - points[query]) ** 2).sum(1)
+        best |= {(query, int(i)) for i in np.argpartition(scores, 11)[:11] if i != query}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_repetition_measures(docs, none):
     names = [part.split()[0] for part in repetition.MEASURES.split(", ")]
     phrase = " ".join(f"w{i}" for i in range(10))
