@@ -178,7 +178,11 @@ def write_archives(df: DataFrame, folder: str, most_bytes: int = 1 << 28) -> Dat
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
-    """The records and damaged gaps of the archives in column ``path``, each file read as a stream by one task."""
+    """The records and damaged gaps of the archives in column ``path``, each file read as a stream by one task.
+
+    There are as many partitions as archives.  The number is set because tables
+    of paths are so small that Spark would else merge them into one task.
+    """
     names = [part.split()[0] for part in RECORD.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +199,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
                             rows, size = [], 0
                     yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    return paths.repartition("path").mapInPandas(read, RECORD)
+    return paths.repartition(max(1, paths.count()), "path").mapInPandas(read, RECORD)
 
 
 def revisits(pages: DataFrame, key: str, payload: str, least_bytes: int = 0) -> DataFrame:

@@ -121,6 +121,13 @@ def test_pages_are_archived_once(spark, tmp_path):
     assert warc.read_archives(warc.archive_pages(pages.limit(0), f"file://{tmp_path}/b")).count() == 0
 
 
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("string(id) AS record_id", "'u' AS uri", "binary('x') AS payload", "'' AS digest", "string(null) AS refers_to")
+    found = warc.read_archives(warc.write_archives(rows, f"file://{tmp_path}/a", most_bytes=1))
+    tasks = [r[0] for r in found.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 40 and len(set(tasks)) > 10
+
+
 def test_resampling_keeps_what_is_like_the_good_texts(spark, none):
     draw = random.Random(4)
     rows = [(i, " ".join(draw.choices("the old house by a green river".split(), k=40)) if i % 4 else
