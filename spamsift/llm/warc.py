@@ -128,12 +128,14 @@ def salvage(file, path: str = "") -> Iterator[dict]:
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, reason = window.start, str(error)
+            first = 1
             while True:
-                starts = [i for i in (window.data.find(GZIP_START, 1), window.data.find(b"WARC/", 1)) if i > 0]
+                starts = [i for i in (window.data.find(GZIP_START, first), window.data.find(b"WARC/", first)) if i >= 0]
                 if starts:
                     window.drop(min(starts))
                     break
-                window.drop(max(0, len(window.data) - 4))
+                window.drop(max(1, len(window.data) - 4))
+                first = 0  # what is left may be the beginning of a version line
                 if not window.more():
                     window.drop(len(window.data))
                     break

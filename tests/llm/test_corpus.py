@@ -110,6 +110,14 @@ def test_damaged_archives_give_up_all_sound_records():
         assert sum("damage" in r for r in rows) == 3
 
 
+def test_record_after_damage_is_found_across_two_reads():
+    record = warc.record("<urn:page:1>", "u", b"one", warc.sha1(b"one"))
+    for kept in range(7):  # deliberately corrupted: junk up to where a read ends after so many bytes of the record
+        junk = b"x" * ((1 << 20) - kept)
+        rows = list(warc.salvage(io.BytesIO(junk + record)))
+        assert [(r["start"], r.get("payload")) for r in rows] == [(0, None), (len(junk), b"one")]
+
+
 def test_pages_are_archived_once(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (None, "u", "x")],
                                   "page_id long, url string, html string")
