@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from spamsift.sources.tables import read_table
 
-#: Largest share of a document's word characters that may lie in repeated n-grams, by n.
-NGRAM_LIMITS = {5: 0.30, 8: 0.30, 10: 0.30}
+#: Largest share of a document's word characters that may lie in repeated n-grams, by n.  Repeats of long n-grams
+#: are repeats of short ones too, so their limits are lower, just above what documents labelled as good reach.
+NGRAM_LIMITS = {5: 0.30, 8: 0.28, 10: 0.20}
 #: Largest share of word characters that may lie in lines equal to an earlier line.
 LINE_LIMIT = 0.30
 #: Words of the window whose repeats the base rule counts, and its limits.

@@ -198,6 +198,16 @@ def test_repetition_measures(docs, none):
     assert repetition.with_repetition(docs).count() == docs.count() and repetition.with_repetition(none).count() == 0
 
 
+def test_longer_repeats_have_lower_limits():
+    def kept(width: int, times: int) -> bool:
+        """Whether a text of 100 equally long words stays with ``times`` phrases of ``width`` words in it twice."""
+        phrases = [[f"p{i}{j:02}" for j in range(width)] for i in range(times)]
+        words = [w for p in phrases for w in p + [f"x{p[0][1:]}"] + p + [f"y{p[0][1:]}"]]
+        return repetition.measure(" ".join(words + [f"z{i:03}" for i in range(100 - len(words))]))[-1]
+
+    assert kept(5, 2) and kept(7, 2) and not kept(12, 1) and kept(10, 1)
+
+
 def test_toxicity_is_learned_from_terms(spark, none):
     draw = random.Random(7)  # made-up texts; "grr" stands for an insult
     rows = [(i, " ".join(draw.choices("one two three four five".split(), k=20)) + (" Grr!" if i % 5 == 0 else "")) for i in range(300)]
