@@ -229,26 +229,47 @@ def audit_profile_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_audit_job(spark: SparkSession, data_dir: str, out_dir: str, analyze_only: bool = False) -> DataFrame:
-    """The full audit: profile, baseline forest and, unless ``analyze_only``,
-    the judge comparison over the recorded calls.  Returns (section, metric,
-    key, value) rows."""
+    """The full audit: profile, baseline forest with its top terms and, unless
+    ``analyze_only``, the judge comparison over the recorded calls.  Returns
+    (section, metric, key, value) rows; the first disagreements have their
+    shortened texts as JSON in ``key`` and no value."""
     reviews = read_table(spark, data_dir, "spam_reviews")
     prof = audit_profile_job(reviews, out_dir).select(
         F.lit("profile").alias("section"), "metric", F.col("human_label").alias("key"), "value")
-    if analyze_only:
-        return prof
-    base = M.baseline_quality(M.train_baseline(reviews)[1])
+    model, scored = M.train_baseline(reviews)
+    base = M.baseline_quality(scored)
     base_long = base.select(*[F.col(c).cast("double") for c in base.columns]).unpivot(
         [], base.columns, "metric", "value").select(F.lit("baseline").alias("section"), "metric",
                                                     F.lit(None).cast("string").alias("key"), "value")
+    terms = M.top_importances(M.feature_importances(model, spark), 10).select(
+        F.lit("top_terms").alias("section"), F.lit("importance").alias("metric"),
+        F.col("term").alias("key"), F.col("importance").alias("value"))
+    out = prof.unionByName(base_long).unionByName(terms)
+    if analyze_only:
+        return out
     calls = read_table(spark, data_dir, "judge_replies")
     agree = A.label_agreement(reviews, calls).select(
         F.lit("agreement").alias("section"), F.concat_ws("_", "pair", "kind").alias("metric"),
-        F.lit(None).cast("string").alias("key"), "rate")
+        F.lit(None).cast("string").alias("key"), F.col("rate").alias("value"))
     by_label = A.agreement_by_label(reviews, calls).select(
         F.lit("agreement_by_label").alias("section"), F.lit("raw_rate").alias("metric"),
         F.col("human_label").alias("key"), F.col("raw_rate").alias("value"))
-    out = prof.unionByName(base_long).unionByName(agree.withColumnRenamed("rate", "value")).unionByName(by_label)
+    crosstab = A.label_crosstab(reviews, calls).select(
+        F.lit("label_crosstab").alias("section"), F.col("verdict").alias("metric"),
+        F.col("human_label").alias("key"), F.col("share").alias("value"))
+    first = A.disagreements(reviews, calls)
+    mismatches = first.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("double").alias(c) for c in ("mismatches", "mismatch_pct")]).unpivot(
+        [], ["mismatches", "mismatch_pct"], "metric", "value").select(
+        F.lit("disagreements").alias("section"), "metric", F.lit(None).cast("string").alias("key"), "value")
+    examples = first.select(
+        F.lit("disagreements").alias("section"), F.lit("example").alias("metric"),
+        F.to_json(F.struct("id", "human_label", "verdict", "message", "reason")).alias("key"),
+        F.lit(None).cast("double").alias("value"))
+    summary = A.judge_summary(calls).withColumn("calls", F.col("calls").cast("double")).unpivot(
+        ["verdict"], ["calls", "mean_latency_s"], "metric", "value").select(
+        F.lit("judge_summary").alias("section"), "metric", F.col("verdict").alias("key"), "value")
+    for part in (agree, by_label, crosstab, mismatches, examples, summary):
+        out = out.unionByName(part)
     write_metrics(out, os.path.join(out_dir, "label_audit.json"))
     return out
 

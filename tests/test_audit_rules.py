@@ -8,6 +8,7 @@ import pytest
 
 from spamsift.operators import audit as A
 from spamsift.operators import rules as R
+from spamsift.plans import jobs
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -57,6 +58,23 @@ def test_agreement_null_never_matches(spark):
     assert got[("model_human", "binary")] == (3, 2)
 
 
+def test_audit_job_reports_all_sections(spark, tmp_path):
+    # Messages and replies are made up for the test.
+    reviews = [(i, ("무료 쿠폰 당첨" if i % 2 else "내일 회의 자료") + f" {i % 7}", "스팸" if i % 2 else "비스팸", "스팸", None) for i in range(60)]
+    spark.createDataFrame(reviews, "id long, message string, human_label string, model_label string, note string").write.parquet(
+        f"{tmp_path}/spam_reviews.parquet")
+    calls(spark, [(i, i, 1, T0, "판정: 스팸\n판정 근거: link", None, 2.0) for i in range(1, 5)]).write.parquet(
+        f"{tmp_path}/judge_replies.parquet")
+    rows = jobs.label_audit_job(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    got = {(r.section, r.metric, r.key): r.value for r in rows}
+    assert got["label_crosstab", "스팸", "비스팸"] == 1 and got["judge_summary", "calls", None] == 4
+    assert got["disagreements", "mismatches", None] == 2 and got["disagreements", "mismatch_pct", None] == 50
+    assert sum(m == "example" and '"reason":"link"' in k for _, m, k in got) == 2
+    assert 0 < sum(s == "top_terms" for s, _, _ in got) <= 10
+    analysed = jobs.label_audit_job(spark, str(tmp_path), f"{tmp_path}/analysed", analyze_only=True)
+    assert {r.section for r in analysed.collect()} == {"profile", "baseline", "top_terms"}
+
+
 def test_judge_messages_with_stub_client(spark):
     class Stub:
         # A stand-in client: answers from the text, fails on one message.
