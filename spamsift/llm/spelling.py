@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 from spamsift.llm.tables import checkpointed
 
 #: Letters counted together, one group a level of the trie; a last level counts all others.
-LETTER_GROUPS = ("e", "t", "n", "a", "r", "i", "h", "o", "s", "l", "d", "cm", "ufy", "gpbw", "vkjxqz")
+LETTER_GROUPS = ("e", "t", "n", "ax", "ry", "iz", "hq", "oj", "svk", "lcmu", "dfgpbw")
 #: Code points a word must have, its occurrences, and how many times as frequent its form must be.
 FEWEST_LETTERS, FEWEST_TIMES, FORM_RATIO = 6, 5, 5
 #: Words that one trie holds, and distinct words a task counts before it passes them on.
 TRIE_WORDS, COUNTED_WORDS = 100_000, 1_000_000
 #: Upper-case A-Z become small, letters up to U+00FF stay, and all else becomes a blank.
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
+SMALL_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 
 
 def letter_runs(text: str | None) -> list[bytes]:
     """The runs of letters (A-Z, a-z, U+00C0 to U+00FF) of a text in Latin-1, A-Z lower-cased; null has none."""
-    return (text or "").encode("latin-1", "replace").translate(_LETTERS).split()
+    return (text or "").encode("latin-1", "replace").translate(SMALL_LETTERS).split()
 
 
 def word_counts(docs: DataFrame, text: str = "text", letters: int = FEWEST_LETTERS, times: int = FEWEST_TIMES) -> DataFrame:
@@ -66,7 +66,11 @@ def one_edit_apart(a: str, b: str) -> bool:
         a, b = b, a
     if a == b:
         return False
-    first = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    first = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        first += 1
     return a[first + (len(a) == len(b)):] == b[first + 1:]
 
 
@@ -80,19 +84,19 @@ class Trie:
 
     def __init__(self):
         self.root: dict = {}
-        self._reached: dict[tuple[int, ...], list[dict]] = {}
+        self._reached: dict[tuple[int, ...], list[tuple[int, dict, dict]]] = {}
 
     def add(self, word: str, n: int) -> None:
         *path, last = group_counts(word)
         node = self.root
         for count in path:
             node = node.setdefault(count, {})
-        half = max(len(word) - 2, 0) // 2
-        leaf = node.setdefault(last, {"half": half})
-        leaf.setdefault((0, word[:half]), []).append((word, n))
-        leaf.setdefault((1, word[len(word) - half:]), []).append((word, n))
+        half = len(word) // 2
+        _, starts, ends = node.setdefault(last, (half, {}, {}))
+        starts.setdefault(word[:half], []).append((word, n))
+        ends.setdefault(word[len(word) - half:], []).append((word, n))
 
-    def _leaves(self, counts: tuple[int, ...]) -> list[dict]:
+    def _leaves(self, counts: tuple[int, ...]) -> list[tuple[int, dict, dict]]:
         """The leaves within one letter too many and one too few, depth first."""
         found, ahead = [], [(self.root, 0, 1, 1)]
         while ahead:
@@ -114,15 +118,16 @@ class Trie:
         counts = group_counts(word)
         if counts not in self._reached:
             self._reached[counts] = self._leaves(counts)
-        for leaf in self._reached[counts]:
-            half = leaf["half"]
+        for half, starts, ends in self._reached[counts]:
             start = word[:half]
-            for other in leaf.get((0, start), ()):
-                if one_edit_apart(word, other[0]):
-                    yield other
-            for other in leaf.get((1, word[len(word) - half:]), ()):
-                if other[0][:half] != start and one_edit_apart(word, other[0]):
-                    yield other
+            if start in starts:
+                for other in starts[start]:
+                    if one_edit_apart(word, other[0]):
+                        yield other
+            if (end := word[len(word) - half:]) in ends:
+                for other in ends[end]:
+                    if other[0][:half] != start and one_edit_apart(word, other[0]):
+                        yield other
 
 
 def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,7 +181,7 @@ def near_words(words: DataFrame) -> DataFrame:
     kept = own.join(tries, "cell").withColumn("part", F.pmod(F.xxhash64("word"), F.col("parts")).cast("int"))
     columns = ["cell", "part", "asks", "word", "n"]
     dealt = kept.withColumn("asks", F.lit(False)).select(columns).unionByName(asked.withColumn("asks", F.lit(True)).select(columns))
-    tasks = max(words.sparkSession.sparkContext.defaultParallelism, total // 5_000)
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, total // 1_000)
     found = (dealt.repartition(tasks, "cell", "part").sortWithinPartitions("cell", "part", "asks", "word")
                   .mapInPandas(_searched, "word string, n_near long, form string, form_n long"))
     best = F.min(F.struct((-F.col("form_n")).alias("rank"), "form", "form_n")).alias("best")
