@@ -1,10 +1,8 @@
 """Label audit: hosted-model judging, verdict parsing and label agreement.
 
-Judging calls are the only step that leaves Spark.  ``judge_messages`` runs
-them in ``mapInPandas`` with one client per partition, so the partition count
-caps concurrency.  Because Spark may retry or recompute a partition, results
-are written once to a call log before anything aggregates them, and reruns
-only call for reviews without a successful call (``pending_reviews``).
+Judging calls are the only step that leaves Spark.  ``judge_messages`` makes
+them in ``mapInPandas`` with one client per partition; runs that must not pay
+twice for a call are in ``judging``.
 
 Everything downstream - verdicts, the final call per review, agreement
 rates, crosstabs - is plain DataFrame work over that call log.
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import patterns as P
 from spamsift.functions.hashing import seeded_hash
-from spamsift.sources.tables import path_exists, read_table, require_columns
+from spamsift.sources.tables import one_per_key, read_table, require_columns
 
 # Reply format and verdict vocabulary of the judging prompt.
 VERDICT_MARKER_SPAM = "판정: 스팸"
@@ -56,29 +54,32 @@ def build_prompts(df: DataFrame, key_col: str = "id", text_col: str = "message",
                   max_tokens: int = MAX_TOKENS, temperature: float = TEMPERATURE) -> DataFrame:
     """One JSON request per (distinct key, detailed) for detailed in (false, true)."""
     require_columns(df, key_col, text_col)
-    from spamsift.sources.tables import one_per_key
     base = one_per_key(df.select(key_col, text_col), [key_col], None, text_col).select(
         key_col, F.coalesce(F.col(text_col), F.lit("")).alias("_m"))
     modes = F.explode(F.array(F.lit(False), F.lit(True))).alias("detailed")
-    t = base.select(key_col, "_m", modes)
-    mark = F.concat(F.lit("#원문-"), F.substring(F.sha2("_m", 256), 1, 24), F.lit("#"))
-    aspects = F.when(F.col("detailed"), F.lit(PROMPT_ASPECTS)).otherwise(F.lit(""))
-    prompt = F.concat(F.replace(F.lit(PROMPT_HEAD), F.lit("{mark}"), mark), F.col("_m"), F.lit("\n"), mark,
+    return base.select(key_col, "_m", modes).select(
+        key_col, "detailed", request_expr("_m", F.col("detailed"), max_tokens, temperature).alias("request"))
+
+
+def request_expr(text: str, detailed: bool | Column, max_tokens: int = MAX_TOKENS, temperature: float = TEMPERATURE) -> Column:
+    """The JSON request that asks for a verdict on the text in column ``text``."""
+    mark = F.concat(F.lit("#원문-"), F.substring(F.sha2(text, 256), 1, 24), F.lit("#"))
+    aspects = F.when(detailed if isinstance(detailed, Column) else F.lit(detailed), F.lit(PROMPT_ASPECTS)).otherwise(F.lit(""))
+    prompt = F.concat(F.replace(F.lit(PROMPT_HEAD), F.lit("{mark}"), mark), F.col(text), F.lit("\n"), mark,
                       F.lit("\n"), aspects, F.lit(PROMPT_REPLY))
-    req = F.to_json(F.struct(
+    return F.to_json(F.struct(
         F.lit(max_tokens).alias("max_tokens"), F.lit(temperature).alias("temperature"),
         F.array(F.struct(F.lit("user").alias("role"), prompt.alias("content"))).alias("messages")))
-    return t.select(key_col, "detailed", req.alias("request"))
 
 
-def _call_ok(reply: Column, error: Column) -> Column:
+def call_ok(reply: Column, error: Column) -> Column:
     return error.isNull() & reply.isNotNull()
 
 
 def verdict_expr(reply: str | Column = "reply", error: str | Column = "error") -> Column:
     r = F.col(reply) if isinstance(reply, str) else reply
     e = F.col(error) if isinstance(error, str) else error
-    return (F.when(~_call_ok(r, e), F.lit(UNAVAILABLE))
+    return (F.when(~call_ok(r, e), F.lit(UNAVAILABLE))
             .when(r.contains(VERDICT_MARKER_SPAM), F.lit(SPAM))
             .when(r.contains(VERDICT_MARKER_HAM), F.lit(HAM))
             .otherwise(F.lit(UNCERTAIN)))
@@ -92,7 +93,7 @@ def reason_expr(reply: str | Column = "reply", error: str | Column = "error") ->
     after = F.substring(r, pos + F.lit(len(REASON_MARKER)), F.lit(1 << 30))
     first_block = F.substring_index(after, "\n\n", 1)
     stripped = F.regexp_replace(first_block, f"^{P.WS}+|{P.WS}+$", "")
-    return (F.when(~_call_ok(r, e), F.concat(F.lit(API_ERROR_PREFIX), F.coalesce(e, F.lit(""))))
+    return (F.when(~call_ok(r, e), F.concat(F.lit(API_ERROR_PREFIX), F.coalesce(e, F.lit(""))))
             .when(pos > 0, stripped).otherwise(F.lit(NO_REASON)))
 
 
@@ -104,7 +105,7 @@ def parse_verdicts(calls: DataFrame) -> DataFrame:
 def final_calls(calls: DataFrame) -> DataFrame:
     """Each review's final call: its successful call with the highest attempt,
     else its highest-attempt call.  A ``max_by`` per review, so no window."""
-    ok = _call_ok(F.col("reply"), F.col("error"))
+    ok = call_ok(F.col("reply"), F.col("error"))
     rank = F.struct(ok.cast("int").alias("ok"), F.col("attempt"), F.col("call_id"))
     pick = F.struct(F.col("call_id"), F.col("attempt"), F.col("requested_at"),
                     verdict_expr().alias("verdict"), reason_expr().alias("reason"))
@@ -232,7 +233,7 @@ def judge_summary(calls: DataFrame) -> DataFrame:
 
 def pending_reviews(reviews: DataFrame, calls: DataFrame) -> DataFrame:
     """Distinct review ids without a successful call (never called or all failed)."""
-    ok = calls.filter(_call_ok(F.col("reply"), F.col("error"))).select(F.col("review_id").alias("id"))
+    ok = calls.filter(call_ok(F.col("reply"), F.col("error"))).select(F.col("review_id").alias("id"))
     return reviews.select("id").distinct().join(ok, "id", "left_anti")
 
 
@@ -242,6 +243,33 @@ CALL_SCHEMA = ("review_id bigint, attempt int, requested_at timestamp, judge_mod
                "detailed boolean, reply string, error string, latency_s double")
 
 
+class NoClient:
+    """Stands for a client that could not be made: every call fails with the reason."""
+
+    def __init__(self, reason: Exception):
+        self.reason = f"client unavailable: {reason}"
+
+    def complete(self, request: str) -> str:
+        raise RuntimeError(self.reason)
+
+
+def connected(client_factory: Callable[[], object]) -> object:
+    """The client that the factory makes, or one whose calls all fail."""
+    try:
+        return client_factory()
+    except Exception as reason:
+        return NoClient(reason)
+
+
+def ask(client: object, request: str) -> tuple[pd.Timestamp, str | None, str | None, float]:
+    """One call: when it began, the reply or the error, and the seconds it took."""
+    began, start = pd.Timestamp.now(tz="UTC"), time.time()
+    try:
+        return began, client.complete(request), None, time.time() - start
+    except Exception as error:
+        return began, None, str(error) or type(error).__name__, time.time() - start
+
+
 def judge_messages(requests: DataFrame, client_factory: Callable[[], object], judge_model: str,
                    attempt: int = 1, key_col: str = "id") -> DataFrame:
     """Send each request to the hosted model; one output row per request.
@@ -254,23 +282,12 @@ def judge_messages(requests: DataFrame, client_factory: Callable[[], object], ju
     require_columns(requests, key_col, "detailed", "request")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        try:
-            client = client_factory()
-            client_error = None
-        except Exception as e:
-            client, client_error = None, f"client unavailable: {e}"
+        client = connected(client_factory)
         for b in batches:
             out = []
             for key, det, req in zip(b[key_col], b["detailed"], b["request"]):
-                t0 = time.time()
-                stamp = pd.Timestamp.now(tz="UTC")
-                reply, err = None, client_error
-                if client is not None:
-                    try:
-                        reply = client.complete(req)
-                    except Exception as e:
-                        reply, err = None, str(e) or type(e).__name__
-                out.append((key, attempt, stamp, judge_model, bool(det), reply, err, time.time() - t0))
+                stamp, reply, err, seconds = ask(client, req)
+                out.append((key, attempt, stamp, judge_model, bool(det), reply, err, seconds))
             yield pd.DataFrame(out, columns=["review_id", "attempt", "requested_at", "judge_model",
                                              "detailed", "reply", "error", "latency_s"])
 
@@ -285,46 +302,6 @@ def sample_for_judging(reviews: DataFrame, n: int | None = 10, seed: int = 42) -
     return ids.withColumn("_h", seeded_hash("id", seed=seed)).orderBy("_h").limit(n).drop("_h")
 
 
-def record_calls(spark: SparkSession, calls: DataFrame, log_path: str) -> DataFrame:
-    """Append new calls to the call log once, then read the log back.
-
-    Writing before any aggregate means a retried or recomputed partition can
-    never double-count a paid call in the results.
-    """
-    calls.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
-
-
-def read_call_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """The call log, or None before the first call was recorded."""
-    return spark.read.parquet(log_path) if path_exists(spark, log_path) else None
-
-
-def judge_pending(spark: SparkSession, reviews: DataFrame, log_path: str, client_factory, judge_model: str,
-                  detailed: bool = False, sample: int | None = None) -> DataFrame:
-    """Judge reviews without a successful call, append the calls, return the log.
-
-    Rerunning after a stop resumes: reviews judged successfully are skipped,
-    and a retried review gets the next attempt number.
-    """
-    log = read_call_log(spark, log_path)
-    todo = sample_for_judging(reviews, sample)
-    if log is not None:
-        todo = todo.join(pending_reviews(reviews, log), "id", "left_semi")
-        prev = log.groupBy(F.col("review_id").alias("id")).agg(F.max("attempt").alias("_prev"))
-        todo = todo.join(prev, "id", "left")
-    else:
-        todo = todo.withColumn("_prev", F.lit(0))
-    req = (build_prompts(todo).filter(F.col("detailed") == F.lit(detailed))
-           .join(todo.select("id", F.coalesce(F.col("_prev"), F.lit(0)).alias("_prev")), "id"))
-    calls = judge_messages(req, client_factory, judge_model)
-    calls = (calls.drop("attempt")
-             .join(req.select(F.col("id").alias("review_id"), (F.col("_prev") + 1).cast("int").alias("attempt")),
-                   "review_id")
-             .withColumn("call_id", seeded_hash("review_id", "attempt")))
-    return record_calls(spark, calls, log_path)
-
-
 # ---- bindings to the review export and the recorded calls ---------------------------------
 
 def _reviews(spark, d):
@@ -347,10 +324,6 @@ def backfill_note_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_note(_reviews(spark, data_dir), _calls(spark, data_dir))
 
 
-def judge_all_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_all(_reviews(spark, data_dir), _calls(spark, data_dir))
-
-
 def label_agreement_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_agreement(_reviews(spark, data_dir), _calls(spark, data_dir))
 
@@ -390,7 +363,7 @@ def merge_verdicts(spark: SparkSession, calls: DataFrame, table_path: str,
         batch_col = F.to_date("requested_at")
     b = calls.select("*", batch_col.alias("_batch"))
     batches = sorted(r[0] for r in b.select("_batch").distinct().collect())
-    ok = _call_ok(F.col("reply"), F.col("error")).cast("int")
+    ok = call_ok(F.col("reply"), F.col("error")).cast("int")
     cols = ["review_id", "call_id", "attempt", "verdict", "reason", "judged_at", "_ok"]
     current = None
     for i, day in enumerate(batches):
