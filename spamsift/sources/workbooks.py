@@ -1,11 +1,10 @@
 """Parallel ingest of spreadsheet workbooks (.xlsx).
 
-Spark has no workbook source, so files are listed and read with the
-``binaryFile`` source and decoded in ``mapInPandas``: the unit of
-parallelism is the file, each task decodes whole workbooks it was given, and
-rows come out in a generic (path, row, header -> text) form that the typed
-readers then cast with JVM expressions.  A file that fails to decode yields
-one error row (path and reason) instead of failing the job.
+``WorkbookSource`` is a Spark data source with one partition per workbook, each
+with the name of the sheet to read.  Rows come out in a generic (path, row,
+header -> text) form that the typed readers then cast with JVM expressions.  A
+file that fails to decode yields one error row (path and reason) instead of
+failing the job.
 
 The decoder understands the parts of the format that message exports use:
 shared and inline strings, numbers, booleans, date-formatted numbers and
@@ -16,17 +15,21 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import os
 import re
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from fnmatch import fnmatch
 
-import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
-from spamsift.sources.tables import require_columns
+from spamsift.sources.shared_files import shared_folder
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -38,6 +41,8 @@ EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+#: How the error of a workbook without a required column begins.
+MISSING = "missing required column(s): "
 GENERIC_SCHEMA = "path string, sheet string, row_no int, cells map<string,string>, error string"
 
 
@@ -100,10 +105,10 @@ def _excel_time(v: float) -> str:
     return t.strftime("%Y-%m-%d %H:%M:%S.") + f"{t.microsecond // 1000:03d}"
 
 
-def decode_workbook(data: bytes, sheet: str | None = None) -> tuple[str, list[tuple[int, dict]]]:
+def decode_workbook(data: bytes, sheet: str | None = None, required: tuple[str, ...] = ()) -> tuple[str, list[tuple[int, dict]]]:
     """(sheet name, [(row number, {header: text})]) of one workbook.
 
-    Row 1 is the header.  Empty cells and cells holding "" are left out
+    Row 1 is the header; it must hold the ``required`` names.  Empty cells and cells holding "" are left out
     (they read as NULL); dates become ``yyyy-MM-dd HH:mm:ss.SSS`` text.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -150,6 +155,8 @@ def decode_workbook(data: bytes, sheet: str | None = None) -> tuple[str, list[tu
                 el.clear()
                 if not header:
                     header = {i: h for i, h in vals.items()}
+                    if missing := [h for h in required if h not in header.values()]:
+                        raise ValueError(MISSING + ", ".join(missing))
                     continue
                 rows.append((rno, {header[i]: x for i, x in vals.items() if i in header}))
         if not header:
@@ -157,39 +164,77 @@ def decode_workbook(data: bytes, sheet: str | None = None) -> tuple[str, list[tu
         return name, rows
 
 
-def _decode_partition(sheet: str | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for path, content in zip(b["path"], b["content"]):
-                try:
-                    name, rows = decode_workbook(bytes(content), sheet)
-                    out.extend((path, name, r, cells, None) for r, cells in rows)
-                except Exception as e:
-                    out.append((path, None, None, None, f"{type(e).__name__}: {e}"[:1000]))
-            yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells", "error"])
-    return run
+class Workbook(InputPartition):
+    """One workbook to read, and the sheet (None: the first)."""
 
+    def __init__(self, path: str, sheet: str | None):
+        super().__init__((path, sheet))
+        self.path, self.sheet = path, sheet
 
-def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
-                        sheet: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(cells, errors) of every workbook matching ``pattern`` in ``folder``.
 
-    Only one folder level is searched.  Files are redistributed by path so
-    workbooks decode in parallel, never splitting one file.  Raises when no
-    file matches or none loads.
+class WorkbookReader(DataSourceReader):
+    """Plans one task per workbook of a folder."""
+
+    def __init__(self, options: dict):
+        self.folder, self.pattern = options["path"].rstrip("/"), options.get("pattern", "*.xlsx")
+        self.sheets, self.required = json.loads(options.get("sheets", "{}")), tuple(json.loads(options.get("required", "[]")))
+
+    def partitions(self) -> list[Workbook]:
+        files, root = shared_folder(self.folder)
+        names = sorted(info.base_name for info in files.get_file_info(fs.FileSelector(root))
+                       if info.type == fs.FileType.File and fnmatch(info.base_name, self.pattern))
+        if not names:
+            raise FileNotFoundError(f"no file matching {self.pattern!r} in {self.folder}")
+        return [Workbook(f"{self.folder}/{name}", self.sheets.get(name)) for name in names]
+
+    def read(self, partition: Workbook) -> Iterator[tuple]:
+        try:
+            files, name = shared_folder(partition.path)
+            with files.open_input_stream(name) as file:
+                sheet, rows = decode_workbook(file.read(), partition.sheet, self.required)
+        except Exception as error:
+            yield partition.path, None, None, None, f"{type(error).__name__}: {error}"[:1000]
+            return
+        for row_no, cells in rows:
+            yield partition.path, sheet, row_no, cells, None
+
+
+class WorkbookSource(DataSource):
+    """``spark.read.format("workbook")`` after ``spark.dataSource.register(WorkbookSource)``.
+
+    Options: ``pattern`` for file names in the one folder level that is read,
+    ``sheets`` (JSON: file name to sheet name) and ``required`` (JSON list of headers).
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "false").load(folder))
-    n = files.select("path").count()
-    if n == 0:
-        raise FileNotFoundError(f"no file matching {pattern!r} in {folder}")
-    decoded = (files.select("path", "content").repartition(n, "path")
-               .mapInPandas(_decode_partition(sheet), GENERIC_SCHEMA)).cache()
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook"
+
+    def schema(self) -> str:
+        return GENERIC_SCHEMA
+
+    def reader(self, schema: StructType) -> WorkbookReader:
+        return WorkbookReader(self.options)
+
+
+def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx", sheets: dict[str, str] | None = None,
+                        required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(cells, errors) of every workbook matching ``pattern`` in ``folder``, from one parallel read.
+
+    ``sheets`` names the sheet to read by file name (default: the first).
+    Raises when no file matches, none loads, or a readable file lacks one of the
+    ``required`` headers.
+    """
+    spark.dataSource.register(WorkbookSource)
+    decoded = (spark.read.format("workbook").option("pattern", pattern).option("sheets", json.dumps(sheets or {}))
+               .option("required", json.dumps(required)).load(folder)).cache()
     errors = decoded.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     cells = decoded.filter(F.col("error").isNull()).drop("error")
-    if cells.limit(1).count() == 0 and errors.limit(1).count() > 0:
-        raise ValueError(f"none of the {n} matching files in {folder} could be read")
+    lacking = errors.where(F.col("reason").contains(MISSING)).orderBy("path").limit(10).collect()
+    if lacking:
+        raise ValueError("; ".join(f"{row.path}: {row.reason}" for row in lacking))
+    if cells.isEmpty() and not errors.isEmpty():
+        raise ValueError(f"none of the files matching {pattern!r} in {folder} could be read")
     return cells, errors
 
 
@@ -234,44 +279,11 @@ def read_review_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xl
     """Review workbooks as the typed review table.
 
     ``sheets`` maps a file name to the sheet to read (default: the first).
-    Fails when a required column (내용, 휴먼 분류, AI 분류) is missing.
+    Fails when a file lacks a required column (내용, 휴먼 분류, AI 분류).
     """
-    sheets = sheets or {}
-    if sheets:
-        parts, errs = [], []
-        plain = [p for p in _glob_names(spark, folder, pattern) if p not in sheets]
-        for name, sh in sheets.items():
-            c, e = read_workbook_cells(spark, folder, name, sh)
-            parts.append(c)
-            errs.append(e)
-        for name in plain:
-            c, e = read_workbook_cells(spark, folder, name, None)
-            parts.append(c)
-            errs.append(e)
-        cells = parts[0]
-        for p in parts[1:]:
-            cells = cells.unionByName(p)
-        errors = errs[0]
-        for e in errs[1:]:
-            errors = errors.unionByName(e)
-    else:
-        cells, errors = read_workbook_cells(spark, folder, pattern)
-    headers = cells.select(F.explode(F.map_keys("cells")).alias("h")).distinct().collect()
-    present = {r["h"] for r in headers}
-    missing = [h for h in REVIEW_REQUIRED if h not in present]
-    if missing:
-        raise ValueError(f"missing required column(s): {', '.join(missing)}")
+    cells, errors = read_workbook_cells(spark, folder, pattern, sheets, REVIEW_REQUIRED)
     cols = []
     for ko, en, t in REVIEW_COLUMNS:
         v = F.col("cells")[ko]
         cols.append((F.to_timestamp(v, "yyyy-MM-dd HH:mm:ss.SSS") if t == "timestamp" else v.cast(t)).alias(en))
     return cells.select(*cols), errors
-
-
-def _glob_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path")
-    return [os.path.basename(r["path"]) for r in files.collect()]
-
-
-def require_review_headers(df: DataFrame) -> None:
-    require_columns(df, *[en for ko, en, _ in REVIEW_COLUMNS if ko in REVIEW_REQUIRED])
