@@ -24,7 +24,7 @@ from statistics import fmean, stdev
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, NaiveBayes,
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -253,15 +253,16 @@ def labelled_split(df: DataFrame, key_cols: list[str] = TRAIN_KEY, text_col: str
 
 
 def train_classifier(df: DataFrame, key_cols: list[str] = TRAIN_KEY, text_col: str = "message",
-                     label_col: str = "is_spam") -> tuple[PipelineModel, DataFrame]:
+                     label_col: str = "is_spam", partitions: int = FIT_PARTITIONS) -> tuple[PipelineModel, DataFrame]:
     """Split a labelled table, fit the forest on its train part and score every row.
 
     Returns the model and the scored rows with their ``split``, ``label``,
     ``prediction`` and ``spam_probability``.  The model reads its text from a
-    column named ``message``, whatever the training column was called.
+    column named ``message``, whatever the training column was called.  Training
+    vectors lie in ``partitions`` parts: raise the count with the table.
     """
     tagged = labelled_split(df, key_cols, text_col, label_col).cache()
-    model = fit_spam_pipeline(tagged.filter(F.col("split") == "train"), key_cols)
+    model = fit_spam_pipeline(tagged.filter(F.col("split") == "train"), key_cols, partitions=partitions)
     return model, score(model, tagged).withColumnRenamed("is_spam", "label").cache()
 
 
@@ -434,7 +435,7 @@ COMPARED_MODELS = {
 
 
 def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism: int = 8,
-                   key_cols: list[str] = TRAIN_KEY) -> DataFrame:
+                   key_cols: list[str] = TRAIN_KEY, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """Naive Bayes, forest, linear SVM and boosted trees on the same ``k`` folds.
 
     Features are refitted once per fold and shared by all models; the
@@ -442,7 +443,7 @@ def compare_models(spark: SparkSession, rows: DataFrame, k: int = 5, parallelism
     from several threads at once.  Mean and sample std of each metric.
     """
     folds = stratified_folds(rows, "is_spam", key_cols, k).cache()
-    prepared = fold_features(folds, k=k, key_cols=key_cols)
+    prepared = fold_features(folds, k=k, key_cols=key_cols, partitions=partitions)
 
     def run(job):
         name, f = job
@@ -471,7 +472,7 @@ GRID_MIN_SPLIT = (2, 5, 10)
 
 def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEATURES, n_trees=GRID_TREES,
                 min_split=GRID_MIN_SPLIT, k: int = 5, parallelism: int = 8,
-                key_cols: list[str] = TRAIN_KEY) -> tuple[DataFrame, PipelineModel]:
+                key_cols: list[str] = TRAIN_KEY, partitions: int = FIT_PARTITIONS) -> tuple[DataFrame, PipelineModel]:
     """Grid search ranked by mean spam-class F1 over ``k`` stratified folds.
 
     The vocabulary is refitted inside each fold and shared by all its forests;
@@ -480,7 +481,7 @@ def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEA
     """
     folds = stratified_folds(train, "is_spam", key_cols, k).cache()
     points = [(mf, nt, ms) for mf in max_features for nt in n_trees for ms in min_split]
-    prepared = fold_features(folds, max_features, k, key_cols)
+    prepared = fold_features(folds, max_features, k, key_cols, partitions)
 
     # Points that differ only in a size their fold's terms don't fill have the same forest; it is fitted once.
     jobs = {(prepared[mf, f][2], nt, ms, f): prepared[mf, f] for mf, nt, ms in points for f in range(k)}
@@ -499,7 +500,7 @@ def grid_search(spark: SparkSession, train: DataFrame, max_features=GRID_MAX_FEA
     out = spark.createDataFrame([(*p, fmean(s), stdev(s), p == bkey) for p, s in scores.items()],
                                 "max_features int, n_trees int, min_split int, mean_f1 double, std_f1 double, is_best boolean")
     refit = fit_spam_pipeline(train, key_cols, max_features=bkey[0],
-                              classifier=forest(num_trees=bkey[1], min_split=bkey[2]))
+                              classifier=forest(num_trees=bkey[1], min_split=bkey[2]), partitions=partitions)
     return out, refit
 
 
@@ -511,22 +512,73 @@ def grid_search_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+#: Boosting rounds at most, rounds without a better validation loss after which it stops, and training rows per
+#: partition: every level of every tree is a job over all partitions, so small tables are kept in few.
+BOOST_ROUNDS, PATIENCE, BOOST_ROWS = 1000, 50, 20_000
+
+
+def best_round(losses: list[float], patience: int = PATIENCE) -> tuple[int, bool]:
+    """(round with the lowest loss, counted from 1; whether ``patience`` rounds after it brought nothing better).
+
+    Rounds after such a stretch do not count: boosting would have stopped there.
+    """
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first ``rounds`` trees."""
+    sc = SparkSession.active().sparkContext
+    ml, trees = sc._jvm.org.apache.spark.ml, model._java_obj.trees()
+    kept = sc._gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._jvm.double, rounds)
+    for i in range(rounds):
+        kept[i], weights[i] = trees[i], model.treeWeights[i]
+    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, kept, weights, model.numFeatures, model.numClasses))
+    return cut.setFeaturesCol(model.getFeaturesCol())
+
+
+def boosted_trees(train: DataFrame, validation: DataFrame, rounds: int = BOOST_ROUNDS, patience: int = PATIENCE,
+                  seed: int = 42) -> GBTClassificationModel:
+    """Boosted trees on ``features`` and ``label``, cut back to the round with the lowest validation loss.
+
+    Boosting stops after ``patience`` rounds without a better loss.  Spark can't
+    go on from a fitted model, so the number of rounds doubles until the loss
+    series holds such a stretch; rounds fitted before come out the same.  Depth 5
+    keeps every tree within 32 leaves.
+    """
+    size = min(2 * patience, rounds)
+    while True:
+        model = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=size, stepSize=0.1,
+                              subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed).fit(train)
+        best, stopped = best_round(model.evaluateEachIteration(validation), patience)
+        if stopped or size == rounds:
+            return first_rounds(model, best)
+        size = min(2 * size, rounds)
+
+
+def train_boosted(df: DataFrame, key_cols: list[str] = TRAIN_KEY, text_col: str = "message", label_col: str = "is_spam",
+                  partitions: int | None = None, **options) -> tuple[PipelineModel, DataFrame]:
+    """Boosted trees on a labelled table; returns the pipeline and its quality per split with the ``rounds`` it keeps."""
+    tagged = labelled_split(df, key_cols, text_col, label_col).cache()
+    stages = feature_stages(fit_vocabulary(tagged.filter(F.col("split") == "train"), key_cols))
+    labelled = PipelineModel(stages=stages).transform(tagged.withColumn("label", F.col("is_spam").cast("double")))
+    parts = partitions or -(-tagged.count() // BOOST_ROWS)
+    fitted, checked = [packed(labelled.filter(F.col("split") == part), key_cols, ["features", "label"], max(parts, 1))
+                       for part in ("train", "validation")]
+    trees = boosted_trees(fitted, checked, **options)
+    fitted.unpersist()
+    checked.unpersist()
+    model = PipelineModel(stages=[*stages, trees])
+    scored = score(model, tagged).withColumnRenamed("is_spam", "label")
+    return model, split_quality(scored).select("split", "rows", F.lit(trees.getNumTrees).cast("int").alias("rounds"), "roc_auc", "f1")
+
+
 def train_boosted_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with early stopping on the validation split."""
-    tagged = labelled_split(read_table(spark, data_dir, "sms_train")).cache()
-    fit_part = tagged.filter(F.col("split").isin("train", "validation"))
-    stages = feature_stages(fit_vocabulary(tagged.filter(F.col("split") == "train"), TRAIN_KEY))
-    feat = PipelineModel(stages=stages)
-    data = feat.transform(fit_part.withColumn("label", F.col("is_spam").cast("double"))
-                          .withColumn("_val", F.col("split") == "validation"))
-    # Depth 5 keeps every tree within 32 leaves (and within depth 8); Spark
-    # has no separate leaf cap.
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=1000, stepSize=0.1,
-                        subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
-                        validationIndicatorCol="_val", validationTol=1e-3)
-    m = gbt.fit(packed(data, TRAIN_KEY, ["features", "label", "_val"]))
-    model = PipelineModel(stages=[*stages, m])
-    scored = score(model, tagged).withColumnRenamed("is_spam", "label")
-    q = split_quality(scored).select("split", "rows", F.lit(m.getNumTrees).cast("int").alias("rounds"),
-                                     "roc_auc", "f1")
-    return q
+    return train_boosted(read_table(spark, data_dir, "sms_train"))[1]

@@ -41,12 +41,12 @@ def analyze_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_job(rows: DataFrame, out_dir: str, key_cols: list[str] = M.TRAIN_KEY, text_col: str = "message",
-              label_col: str = "is_spam") -> tuple[DataFrame, str]:
+              label_col: str = "is_spam", partitions: int = M.FIT_PARTITIONS) -> tuple[DataFrame, str]:
     """Clean, split, fit n-gram TF-IDF and the weighted forest on any labelled table; save and report.
 
     Returns the per-split quality table and the saved model's path.
     """
-    model, scored = M.train_classifier(rows, key_cols, text_col, label_col)
+    model, scored = M.train_classifier(rows, key_cols, text_col, label_col, partitions)
     model_path = M.save_model(model, os.path.join(out_dir, "spam_model"))
     path = os.path.join(out_dir, "training_results.json")
     quality = M.split_quality(scored).select("split", "rows", "spam_rows", "accuracy", "precision", "recall",
@@ -76,14 +76,14 @@ def train_reviews_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_job(reviews, run_dir(spark, "train_reviews"), ["id"], "message", "label")[0]
 
 
-def tuned_train_job(rows: DataFrame, out_dir: str, key_cols: list[str] = M.TRAIN_KEY) -> DataFrame:
+def tuned_train_job(rows: DataFrame, out_dir: str, key_cols: list[str] = M.TRAIN_KEY, partitions: int = M.FIT_PARTITIONS) -> DataFrame:
     """Search the parameter grid on the train part, save the refitted best model and list its top terms.
 
     Every grid point's score and the model's validation and test metrics are written too.
     """
     spark = rows.sparkSession
     tagged = M.labelled_split(rows, key_cols).cache()
-    grid, model = M.grid_search(spark, tagged.filter(F.col("split") == "train"), key_cols=key_cols)
+    grid, model = M.grid_search(spark, tagged.filter(F.col("split") == "train"), key_cols=key_cols, partitions=partitions)
     write_metrics(grid, os.path.join(out_dir, "grid.json"))
     M.save_model(model, os.path.join(out_dir, "spam_model"))
     held_out = M.score(model, tagged.filter(F.col("split") != "train")).withColumnRenamed("is_spam", "label")

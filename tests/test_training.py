@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from spamsift.operators import evaluate as E
@@ -73,3 +74,32 @@ def test_roc_points_are_numbered_across_buckets(spark):
     for r in points:
         assert r.tpr == sum(s >= r.threshold and y for s, y in made) / sum(y for _, y in made)
     assert points[-1].fpr == 1.0
+
+
+def test_boosting_stops_where_the_loss_series_says():
+    assert M.best_round([5, 4, 3, 3.5, 3.2, 2.9, 3, 3, 3, 2], patience=3) == (6, True)  # the last round is never reached
+    assert M.best_round([5, 4, 3, 3.5, 3.2], patience=3) == (3, False)
+    assert M.best_round([1, 1, 1], patience=2) == (1, True)
+
+
+def test_boosted_model_is_cut_back_to_its_best_round(spark, rows, tmp_path):
+    noisy = rows.withColumn("spam", F.when(F.col("id") % 7 == 0, 1 - F.col("spam")).otherwise(F.col("spam")))
+    model, quality = M.train_boosted(noisy, ["id"], "body", "spam", rounds=12, patience=3, partitions=2)
+    kept = model.stages[-1]
+    found = {r.split: r for r in quality.collect()}
+    assert set(found) == {"train", "validation", "test"} and {r.rounds for r in found.values()} == {kept.getNumTrees}
+    vectors = PipelineModel(stages=model.stages[:-1]).transform(
+        M.labelled_split(noisy, ["id"], "body", "spam").withColumn("label", F.col("is_spam").cast("double")))
+    fitted, checked = [M.packed(vectors.where(F.col("split") == part), ["id"], ["features", "label"], 2) for part in ("train", "validation")]
+    whole = M.boosted_trees(fitted, checked, rounds=12, patience=99)
+    losses = whole.evaluateEachIteration(checked)
+    assert whole.getNumTrees == losses.index(min(losses)) + 1 == len(losses)
+    texts = spark.createDataFrame([("무료 쿠폰",), (None,), ("내일 회의",)], "message string")
+    M.save_model(model, str(tmp_path / "boosted"))
+    assert M.score(M.load_model(str(tmp_path / "boosted")), texts).collect() == M.score(model, texts).collect()
+
+
+def test_every_compared_model_beats_the_majority_class(spark, rows):
+    labelled = rows.select("id", F.col("body").alias("message"), F.col("spam").alias("is_spam")).where("is_spam is not null")
+    found = M.compare_models(spark, labelled, k=2, key_cols=["id"], partitions=2).where("metric = 'accuracy'").collect()
+    assert {r.model for r in found} == set(M.COMPARED_MODELS) and all(2 / 3 < r["mean"] <= 1 for r in found)
