@@ -23,7 +23,7 @@ LETTER_GROUPS = ("e", "t", "n", "ax", "ry", "iz", "hq", "oj", "svk", "lcmu", "df
 #: Code points a word must have, its occurrences, and how many times as frequent its form must be.
 FEWEST_LETTERS, FEWEST_TIMES, FORM_RATIO = 6, 5, 5
 #: Words that one trie holds, and distinct words a task counts before it passes them on.
-TRIE_WORDS, COUNTED_WORDS = 100_000, 200_000
+TRIE_WORDS, COUNTED_WORDS = 100_000, 100_000
 #: Upper-case A-Z become small, letters up to U+00FF stay, and all else becomes a blank.
 SMALL_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 
