@@ -295,15 +295,22 @@ def _codecs(vocabulary: str) -> Callable[[], Codec]:
 
 
 _READY: dict[str, Codec] = {}
+TEXTS_AT_ONCE = 250
 
 
 def with_tokens(df: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """Add the token ids of each whole text as an array of integers; null counts as empty."""
+    """Add the token ids of each whole text as an array of integers; null counts as empty.
+
+    Ids leave a worker ``TEXTS_AT_ONCE`` texts at a time, so it never holds those of a whole batch.
+    """
     codec = _codecs(vocabulary)
 
     @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(b"".join(codec().encode(t)), "<i4") for t in texts], dtype=object)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
+                part = texts.iloc[start:start + TEXTS_AT_ONCE]
+                yield pd.Series([np.frombuffer(b"".join(codec().encode(t)), "<i4") for t in part], dtype=object)
 
     return df.withColumn(into, encoded(df[text]))
 
