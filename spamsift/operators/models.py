@@ -552,7 +552,7 @@ def boosted_trees(train: DataFrame, validation: DataFrame, rounds: int = BOOST_R
     series holds such a stretch; rounds fitted before come out the same.  Depth 5
     keeps every tree within 32 leaves.
     """
-    size = min(2 * patience, rounds)
+    size = min(patience * 3 // 2, rounds)
     while True:
         model = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxIter=size, stepSize=0.1,
                               subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed).fit(train)
