@@ -83,13 +83,48 @@ def word_ngrams(df: DataFrame, key_cols: list[str], text_col: str = "message") -
             .select(*key_cols, ngram_terms_expr(model_text_expr(text_col)).alias("terms")))
 
 
-def term_stats(docs: DataFrame, key_cols: list[str], terms_col: str = "_terms",
-               weight_col: str = "copies") -> DataFrame:
-    """Per term: ``df`` (weighted documents containing it) and ``tf_total``."""
-    ex = docs.select(*key_cols, F.col(weight_col).alias("_w"), F.explode(terms_col).alias("term"))
-    per_doc = ex.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("_tf"), F.first("_w").alias("_w"))
-    return per_doc.groupBy("term").agg(F.sum("_w").alias("df"),
-                                        F.sum(F.col("_tf") * F.col("_w")).alias("tf_total"))
+def term_counts(docs: DataFrame, key_cols: list[str], terms_col: str = "_terms", weight_col: str | None = None) -> DataFrame:
+    """Each message's distinct terms with their counts: (key, term, tf) and the message's weight as ``_w``.
+
+    ``docs`` has one row per key and is dealt by it already, so this aggregate needs no shuffle.
+    """
+    weight = [F.col(weight_col).alias("_w")] if weight_col else []
+    ex = docs.select(*key_cols, *weight, F.explode(terms_col).alias("term"))
+    return ex.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("tf"), *[F.first("_w").alias("_w") for _ in weight])
+
+
+#: Counters in each row of the sketch, and the share of messages whose exact counts set the bar.
+SKETCH_WIDTH, SKETCH_ROWS, BAR_SHARE = 1 << 18, 2, 10
+
+
+def promising(counted: DataFrame, key_cols: list[str], max_features: int, min_df: int) -> DataFrame:
+    """The rows (term, tf, _w) of ``counted`` whose term may still reach the vocabulary.
+
+    A count-min sketch bounds every term's total from above.  From below, the
+    counts in a tenth of the messages bound what the last term of the vocabulary
+    must have at least.  A term whose upper bound stays under that, or under
+    ``min_df``, is dropped before its text is shuffled.  The sketch has a fixed
+    size, so it may be broadcast.
+    """
+    part = counted.where(F.pmod(F.xxhash64(*key_cols), F.lit(BAR_SHARE)) == 0).groupBy("term").agg(
+        F.sum("_w").alias("df"), F.sum(F.col("tf") * F.col("_w")).alias("total")).where(F.col("df") >= min_df)
+    last = part.orderBy(F.col("total").desc()).limit(max_features).agg(F.count("*").alias("n"), F.min("total").alias("least")).first()
+    bar = max(min_df, last.least if last.n == max_features else 0)
+
+    def place(row: int):
+        return F.pmod(F.xxhash64("term", F.lit(row)), F.lit(SKETCH_WIDTH))
+
+    places = F.explode(F.array(*[F.struct(F.lit(row).alias("row"), place(row).alias("place")) for row in range(SKETCH_ROWS)])).alias("at")
+    sketch = (counted.select(places, (F.col("tf") * F.col("_w")).alias("n")).groupBy("at.row", "at.place")
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= bar).select("row", "place"))
+    for row in range(SKETCH_ROWS):
+        counted = counted.join(F.broadcast(sketch.where(F.col("row") == row).select("place")), place(row) == F.col("place"), "left_semi")
+    return counted
+
+
+def term_stats(counted: DataFrame) -> DataFrame:
+    """Per term: ``df`` (weighted documents containing it) and ``tf_total``, from rows of (term, tf, _w)."""
+    return counted.groupBy("term").agg(F.sum("_w").alias("df"), F.sum(F.col("tf") * F.col("_w")).alias("tf_total"))
 
 
 def fit_vocabulary(docs: DataFrame, key_cols: list[str], terms_col: str = "_terms",
@@ -98,10 +133,12 @@ def fit_vocabulary(docs: DataFrame, key_cols: list[str], terms_col: str = "_term
     """Vocabulary with smoothed IDF: ln((1 + n) / (1 + df)) + 1.
 
     Keeps terms with df >= ``min_df``, then the ``max_features`` largest by
-    total count, ties by term (a top-k, never a full sort).
+    total count, ties by term (a top-k, never a full sort).  ``docs`` is read
+    several times: pass it cached.
     """
     n = docs.agg(F.sum(weight_col)).first()[0] or 0
-    st = term_stats(docs, key_cols, terms_col, weight_col).filter(F.col("df") >= min_df)
+    counted = term_counts(docs, key_cols, terms_col, weight_col)
+    st = term_stats(promising(counted, key_cols, max_features, min_df)).filter(F.col("df") >= min_df)
     top = st.orderBy(F.col("tf_total").desc(), F.col("term")).limit(max_features)
     return top.select("term", F.col("df").cast("bigint"), F.col("tf_total").cast("bigint"),
                       (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
@@ -115,10 +152,8 @@ def tfidf_long(docs: DataFrame, vocab: DataFrame, key_cols: list[str], terms_col
     vocabulary is bounded by its ``max_features`` and broadcast.  Rows
     without vocabulary terms give no rows.
     """
-    ex = docs.select(*key_cols, F.explode(terms_col).alias("term"))
-    per_doc = ex.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("_c"))
-    j = per_doc.join(F.broadcast(vocab.select("term", "idf")), "term")
-    tf = (1.0 + F.log(F.col("_c"))) if sublinear else F.col("_c").cast("double")
+    j = term_counts(docs, key_cols, terms_col).join(F.broadcast(vocab.select("term", "idf")), "term")
+    tf = (1.0 + F.log(F.col("tf"))) if sublinear else F.col("tf").cast("double")
     j = j.withColumn("_w", tf * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*key_cols)))
     return j.select(*key_cols, "term", (F.col("_w") / norm).alias("weight")).filter(F.col("weight") > 0)
@@ -153,7 +188,7 @@ def word_ngrams_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vocabulary_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = ngram_docs(read_table(spark, data_dir, "sms_train"), TRAIN_KEY)
+    docs = ngram_docs(read_table(spark, data_dir, "sms_train"), TRAIN_KEY).cache()
     return fit_vocabulary(docs, TRAIN_KEY)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,15 @@ def test_tfidf_worked_example(spark):
     w = {(r["id"], r["term"]): r["weight"] for r in FE.tfidf_long(d, FE.fit_vocabulary(d, ["id"]), ["id"]).collect()}
     assert w[(1, "win")] == pytest.approx(0.767495, abs=1e-6) and w[(2, "now")] == pytest.approx(0.423442, abs=1e-6)
     assert w[(3, "now")] == pytest.approx(1.0)
+
+
+def test_sketch_drops_only_terms_outside_the_vocabulary(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join(draw.choices([f"w{n}" for n in range(40)], weights=range(1, 41), k=12)) + f" once{i}") for i in range(400)]
+    docs = FE.ngram_docs(spark.createDataFrame(rows, "id int, message string"), ["id"]).cache()
+    counted = FE.term_counts(docs, ["id"], weight_col="copies")
+    kept = {r.term for r in FE.promising(counted, ["id"], 20, 2).select("term").distinct().collect()}
+    totals = FE.term_stats(counted).where("df >= 2").orderBy(F.desc("tf_total"), "term").limit(20).collect()
+    vocabulary = FE.fit_vocabulary(docs, ["id"], max_features=20).collect()
+    assert {r.term: (r.df, r.tf_total) for r in vocabulary} == {r.term: (r.df, r.tf_total) for r in totals}
+    assert {r.term for r in totals} <= kept and len(kept) < counted.select("term").distinct().count() / 4
