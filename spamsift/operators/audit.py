@@ -224,6 +224,44 @@ def disagreements(reviews: DataFrame, calls: DataFrame, n: int = 10) -> DataFram
                         F.lit(pct).cast("double").alias("mismatch_pct"))
 
 
+def comparison(reviews: DataFrame, calls: DataFrame) -> DataFrame:
+    """How far judge, legacy model and human reviewers agree: (section, item, verdict, value).
+
+    Everything about judged rows comes from one pass that counts per human class
+    and, rolled up, over all classes; verdicts are a fixed vocabulary, so each has
+    its own counter.  Rates over no rows are NULL.
+    """
+    h, m, v = F.col("human_label"), F.col("model_label"), F.col("verdict")
+    verdicts = (SPAM, HAM, UNCERTAIN, UNAVAILABLE)
+    counts = (judged_reviews(reviews, calls).rollup("human_label").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(_match(v, h)).alias("jh_raw"), F.count_if(_match(binary_verdict_expr(v), binary_label_expr(h))).alias("jh_binary"),
+        F.count_if(_match(v, m)).alias("jm_raw"), F.count_if(_match(binary_verdict_expr(v), binary_label_expr(m))).alias("jm_binary"),
+        *[F.count_if(v == name).alias(f"verdict_{i}") for i, name in enumerate(verdicts)])).cache()
+    total = counts.where("level = 1").first()
+    total = total.asDict() if total else dict.fromkeys(counts.columns, 0)
+    legacy = reviews.agg(F.count(F.lit(1)).alias("rows"), F.count_if(_match(m, h)).alias("raw"),
+                         F.count_if(_match(binary_label_expr(m), binary_label_expr(h))).alias("binary")).first()
+
+    def share(part: int, whole: int, times: float = 1.0) -> float | None:
+        return times * part / whole if whole else None
+
+    present = {i: name for i, name in enumerate(verdicts) if total[f"verdict_{i}"]}
+    rows = [(f"agreement_{kind}", pair, None, share(n, whole)) for kind in ("raw", "binary") for pair, n, whole in (
+        ("model_human", legacy[kind], legacy.rows), ("judge_human", total[f"jh_{kind}"], total["rows"]),
+        ("judge_model", total[f"jm_{kind}"], total["rows"]))]
+    rows += [("verdict_rows", "all", name, float(total[f"verdict_{i}"])) for i, name in present.items()]
+    mismatches = total["rows"] - total["jh_raw"]
+    rows += [("mismatch", "rows", None, float(mismatches)), ("mismatch", "percent", None, share(mismatches, total["rows"], 100.0))]
+    none = F.lit(None).cast("string")
+    by_class = [(F.lit("class_rows"), none, F.col("rows").cast("double")), (F.lit("class_raw"), none, F.col("jh_raw") / F.col("rows")),
+                (F.lit("class_binary"), none, F.col("jh_binary") / F.col("rows")),
+                *[(F.lit("crosstab"), F.lit(name), F.col(f"verdict_{i}") / F.col("rows")) for i, name in present.items()]]
+    entries = F.array(*[F.struct(s.alias("section"), h.alias("item"), w.alias("verdict"), x.alias("value")) for s, w, x in by_class])
+    classes = counts.where("level = 0 and human_label is not null").select(F.inline(entries))
+    return reviews.sparkSession.createDataFrame(rows, "section string, item string, verdict string, value double").unionByName(classes)
+
+
 def judge_summary(calls: DataFrame) -> DataFrame:
     """Calls and mean latency per verdict, plus a total row (verdict NULL)."""
     v = calls.select(verdict_expr().alias("verdict"), "latency_s")
@@ -470,3 +508,16 @@ SELECT id, human_label, verdict, substr(message, 1, 100) AS message, substr(reas
        mismatches, mismatch_pct
 FROM (SELECT * FROM mis ORDER BY id NULLS FIRST, human_label NULLS FIRST, note NULLS FIRST LIMIT 10), st
 """
+
+#: The rows of ``comparison``.
+COMPARISON_SQL = f"""
+SELECT 'agreement_' || kind AS section, pair AS item, NULL::VARCHAR AS verdict, rate AS value FROM ({LABEL_AGREEMENT_SQL})
+UNION ALL
+SELECT unnest(['class_rows', 'class_raw', 'class_binary']), human_label, NULL, unnest([rows::DOUBLE, raw_rate, binary_rate])
+FROM ({AGREEMENT_BY_LABEL_SQL})
+UNION ALL SELECT 'crosstab', human_label, verdict, share FROM ({LABEL_CROSSTAB_SQL})
+UNION ALL SELECT 'verdict_rows', 'all', verdict, count(*)::DOUBLE FROM ({_FINAL} SELECT verdict FROM judged) GROUP BY verdict
+UNION ALL
+SELECT unnest(['mismatch', 'mismatch']), unnest(['rows', 'percent']), NULL, unnest([n::DOUBLE, 100.0 * n / judged])
+FROM ({_FINAL} SELECT count(*) AS judged, count(*) FILTER (WHERE NOT coalesce(verdict = human_label, false)) AS n FROM judged)
+"""

@@ -9,8 +9,9 @@ tables in a data folder and write under the session's work root.
 from __future__ import annotations
 
 import os
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
@@ -18,7 +19,8 @@ from spamsift.operators import audit as A
 from spamsift.operators import evaluate as E
 from spamsift.operators import models as M
 from spamsift.operators import profile as Pr
-from spamsift.session import run_dir
+from spamsift.operators import rules as R
+from spamsift.session import run_dir, work_root
 from spamsift.sources.exports import write_metrics, write_report, write_table
 from spamsift.sources.tables import one_per_key, read_table, require_columns
 
@@ -276,3 +278,64 @@ def label_audit_job(spark: SparkSession, data_dir: str, out_dir: str, analyze_on
 
 def label_audit_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_audit_job(spark, data_dir, run_dir(spark, "label_audit"))
+
+
+def label_audit_report(reviews: DataFrame, calls: DataFrame, out_dir: str) -> DataFrame:
+    """Compare judge, legacy model and human reviewers; returns (section, item, verdict, value).
+
+    The text report under ``<out_dir>/report`` adds the class profile, the
+    accuracy and ten top terms of the baseline forest, and the first ten disagreements.
+    """
+    spark = reviews.sparkSession
+    path = write_metrics(A.comparison(reviews, calls), os.path.join(out_dir, "comparison.json"))
+    found = spark.read.schema("section string, item string, verdict string, value double").json(path)
+    model, scored = M.train_baseline(reviews)
+    none = F.lit(None).cast("string").alias("verdict")
+    parts = [
+        audit_profile(reviews).select(F.concat(F.lit("profile_"), "metric").alias("section"), F.col("human_label").alias("item"), none, "value"),
+        M.baseline_quality(scored).select(F.lit("baseline").alias("section"), F.lit("accuracy").alias("item"), none,
+                                          F.col("accuracy").cast("double").alias("value")),
+        M.top_importances(M.feature_importances(model, spark), 10).select(
+            F.lit("top_terms").alias("section"), F.col("term").alias("item"), none, F.col("importance").alias("value")),
+        A.disagreements(reviews, calls).select(
+            F.lit("disagreement").alias("section"), F.to_json(F.struct("id", "human_label", "message", "reason")).alias("item"), "verdict",
+            F.lit(None).cast("double").alias("value"))]
+    report = found
+    for part in parts:
+        report = report.unionByName(part)
+    write_report(report, os.path.join(out_dir, "report"))
+    return found
+
+
+def label_audit_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_audit_report(read_table(spark, data_dir, "spam_reviews"), read_table(spark, data_dir, "judge_replies"),
+                              run_dir(spark, "label_audit_report"))
+
+
+def screening_throughput(model_path: str, traffic: DataFrame, history: str) -> DataFrame:
+    """Score all traffic once against the clock, with a saved model; returns this run's row and appends it to ``history``.
+
+    Messages and characters are counted by the scoring pass itself, and the clock
+    stops when the last probability is there.  Each message id counts once, by
+    its first delivery.
+    """
+    spark, counted, model = traffic.sparkSession, Observation("screening"), M.load_model(model_path)
+    began = time.perf_counter()
+    first = R.first_delivery(traffic.select("msg_id", "message", "received_at")).select("message")
+    scores = M.score(model, first).observe(
+        counted, F.count(F.lit(1)).alias("messages"), F.sum(F.coalesce(F.length("message"), F.lit(0))).alias("characters"))
+    scores.agg(F.sum("spam_probability")).collect()
+    seconds = time.perf_counter() - began
+    messages, characters = counted.get["messages"], counted.get["characters"] or 0
+    row = spark.createDataFrame(
+        [(messages, characters, seconds, messages / seconds, characters / seconds)],
+        "messages bigint, characters bigint, seconds double, messages_per_s double, characters_per_s double")
+    row.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(history)
+    return row
+
+
+def screening_throughput_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = M.sms_classifier(spark, data_dir)
+    path = M.save_model(model, os.path.join(run_dir(spark, "screening_throughput"), "spam_model"))
+    return screening_throughput(path, read_table(spark, data_dir, "sms_traffic"),
+                                os.path.join(work_root(spark), "history", "screening_throughput"))
