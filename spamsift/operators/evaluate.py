@@ -8,9 +8,13 @@ window ever holds all distinct scores of a model in one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spamsift.session import run_dir
+from spamsift.sources.exports import write_table
 from spamsift.sources.tables import read_table, require_columns
 
 DEFAULT_THRESHOLDS = tuple(0.1 + i * 0.1 for i in range(9))  # 0.1 .. 0.9 as doubles
@@ -354,7 +358,10 @@ def best_threshold_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misclassified_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return misclassified(_scores(spark, data_dir))
+    """The misclassified scores, also written as CSV with a byte-order mark for spreadsheets."""
+    rows = misclassified(_scores(spark, data_dir))
+    write_table(rows, os.path.join(run_dir(spark, "misclassified"), "misclassified.csv"), bom=True)
+    return rows
 
 
 def error_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -285,12 +285,15 @@ def approx_length_quantiles(df: DataFrame, type_col: str = "message_type",
 
 
 def approx_distinct_senders(df: DataFrame, sender_col: str = "sender",
-                            time_col: str = "received_at", rsd: float = 0.004) -> DataFrame:
-    """Approximate distinct normalised senders per UTC day (HyperLogLog++)."""
+                            time_col: str = "received_at", lg_size: int = 15) -> DataFrame:
+    """Approximate distinct normalised senders per UTC day, from one HyperLogLog sketch of 2^``lg_size`` places a day.
+
+    At 15 the standard error is 0.6%; a sketch is one binary value while it is merged.
+    """
     require_columns(df, sender_col, time_col)
     return (df.select(F.to_date(F.col(time_col)).alias("day"),
                       T.normalize_sender_expr(sender_col).alias("s"))
-            .groupBy("day").agg(F.approx_count_distinct("s", rsd).cast("bigint").alias("senders")))
+            .groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("s", F.lit(lg_size))).cast("bigint").alias("senders")))
 
 
 def analyze_metrics(df: DataFrame, text_col: str = "message", label_col: str = "is_spam") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -112,3 +113,28 @@ def test_sender_history_counts_strictly_earlier(spark):
     got = {r["id"]: (r["prior_total"], r["prior_spam"]) for r in R.sender_history(log).collect()}
     assert got == {1: (0, 0), 2: (0, 0), 3: (2, 1)}
     assert {r["id"]: r["trust_score"] for r in R.sender_history(log).collect()}[3] == pytest.approx(1 - 1 / 3)
+
+
+def test_one_automaton_finds_what_single_searches_find(spark):
+    # Made-up keywords over few letters, so that they overlap and hold each other.
+    draw = random.Random(6)
+    words = sorted({"".join(draw.choices("ab가나 ", k=draw.randint(1, 7))).strip().lower() for _ in range(10_000)} - {""})
+    rules = [(i, w.upper() if i % 2 else f" {w} ", 0.001 * (i % 5) - 0.001, None) for i, w in enumerate(words)]
+    texts = ["".join(draw.choices("abAB가나 ", k=40)) for _ in range(50)] + [None, "", "zzz"]
+    df = spark.createDataFrame(list(enumerate(texts)), "msg_id long, message string")
+    table = spark.createDataFrame(rules, "id long, keyword string, weight double, description string")
+    weights = {w: 0.001 * (i % 5) - 0.001 for i, w in enumerate(words)}
+    for row in R.keyword_score(df, table).collect():
+        found = [w for w in words if w in (texts[row.msg_id] or "").lower()]
+        assert row.matched_keywords == found
+        assert row.keyword_score == pytest.approx(min(max(sum(weights[w] for w in found), 0), 1))
+    with pytest.raises(ValueError, match="more than 5 rules"):
+        R.bounded(table, 5)
+
+
+def test_rejected_patterns_are_told(spark):
+    rules = spark.createDataFrame([(1, "ab+", 0.5, ""), (2, "a(b", 0.5, ""), (3, "x", -1.0, "")], "id long, pattern string, weight double, description string")
+    df = spark.createDataFrame([(1, "abb x"), (2, "abb"), (3, None)], "msg_id long, message string")
+    out, rejected = R.pattern_score(df, rules)
+    assert {r.msg_id: (r.matched_rule_ids, r.pattern_score) for r in out.collect()} == {1: ([1, 3], 0.0), 2: ([1], 0.5), 3: ([], 0.0)}
+    assert [r.id for r in rejected.collect()] == [2]
