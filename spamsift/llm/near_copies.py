@@ -177,15 +177,21 @@ def near_copies(df: DataFrame, key: list[str | Column], text: str = "text", radi
     """Each row's ``key`` columns, its fingerprint ``fp`` and ``first``, the smallest key struct of its component.
 
     Equal fingerprints are always linked, also those of null, empty and
-    word-less texts (0).  Repeated rows stay.  Nulls in the key sort first.
+    word-less texts (0).  Repeated rows stay.  Nulls in the key sort last, so a
+    null id names a component only if no member has another.
     """
     prints = checkpointed(df.select(*key, F.pandas_udf(_fingerprints, "long")(df[text]).alias("fp")))
     own = [c for c in prints.columns if c != "fp"]
-    groups = prints.groupBy("fp").agg(F.min(F.struct(*own)).alias("first"))
+
+    def smallest(prefix: str = "") -> Column:
+        keys = [F.col(prefix + c) for c in own]
+        return F.min_by(F.struct(*[k.alias(c) for k, c in zip(keys, own)]), F.struct(*[v for k in keys for v in (k.isNull(), k)])).alias("first")
+
+    groups = prints.groupBy("fp").agg(smallest())
     parts = components(links(groups.select("fp"), radius))
     rooted = groups.join(parts, groups.fp == parts.node, "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = rooted.groupBy("root").agg(smallest("first."))
     of_print = rooted.drop("first").join(firsts, "root").drop("root")
     return prints.join(of_print, "fp")
 

@@ -70,11 +70,17 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def weighed(df: DataFrame, ratios: np.ndarray, text: str = "text", into: str = "log_weight") -> DataFrame:
-    """Add the log importance weight of each whole text; null and empty texts weigh 0."""
+    """Add the log importance weight of each whole text; blank texts and those too short for an n-gram have none (null)."""
     sent = df.sparkSession.sparkContext.broadcast(ratios)
 
+    def weigh(text: str | None) -> float | None:
+        total, seen = 0.0, 0
+        for found in ngrams(text):
+            total, seen = total + float(sent.value[found].sum()), seen + len(found)
+        return total if seen and text.strip() else None
+
     def weight(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(sum(sent.value[found].sum() for found in ngrams(t))) for t in texts], dtype=float)
+        return pd.Series(map(weigh, texts), dtype=object)
 
     return df.withColumn(into, F.pandas_udf(weight, "double")(df[text]))
 
@@ -100,8 +106,10 @@ def resampled(df: DataFrame, key: tuple[str, ...], weight: str = "log_weight", s
     The sample is as large as rejection sampling would make it on average: a row
     counts for its weight, at most 1.  Each row's log weight gets Gumbel noise
     from a seeded hash of ``key``, and the largest sums stay, ties included.
+    Rows without a weight are never drawn.
     ``df`` is read more than once and must give the same rows each time.
     """
+    df = df.where(F.col(weight).isNotNull())
     chance = (F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = df.withColumn("drawn_at", F.col(weight) - F.log(-F.log(chance)))
     size = df.agg(F.sum(F.exp(F.least(F.col(weight), F.lit(0.0))))).first()[0]

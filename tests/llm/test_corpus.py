@@ -283,3 +283,17 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     fps = {sum(1 << b for b in draw.sample(range(20), 3)) for _ in range(300)}
     found = near_copies.components(near_copies.links(spark.createDataFrame([(f,) for f in fps], "fp long"), 4)).collect()
     assert len({r.root for r in found}) == 1 and len(found) == len(fps) - 1
+
+
+def test_a_null_id_names_no_component(spark):
+    rows = [(None, "one two three four five"), (9, "one two three four five"), (5, "one two three four five"), (None, "quite other words are in here")]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    assert sorted(str(r["first"].doc_id) for r in found) == ["5", "5", "5", "None"]
+
+
+def test_texts_without_words_are_not_drawn(spark):
+    good = [(i, f"good words about ships and harbours number {i}") for i in range(40)]
+    docs = spark.createDataFrame([*good, *[(100 + i, text) for i, text in enumerate([None, "", " \n"] * 30)]], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    kept = resampling.resampled(resampling.quality_weights(docs, labels).cache(), ("doc_id",)).collect()
+    assert kept and max(row.doc_id for row in kept) < 40
