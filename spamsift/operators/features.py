@@ -12,6 +12,7 @@ keeps every count exact and deterministic.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -27,10 +28,12 @@ MAX_FEATURES = 5000
 MIN_DF = 2
 
 
+#: Texts of ASCII and whole Hangul syllables, which fold to themselves: nearly all messages.
+_FOLDED = re.compile("[\x00-\x7f\uac00-\ud7a3]*").fullmatch
+
+
 def _fold_one(s: str | None) -> str | None:
-    if s is None:
-        return None
-    if s.isascii():
+    if s is None or _FOLDED(s):
         return s
     d = unicodedata.normalize("NFKD", s)
     d = "".join(ch for ch in d if not unicodedata.combining(ch))

@@ -77,3 +77,9 @@ def test_sketch_drops_only_terms_outside_the_vocabulary(spark):
     vocabulary = FE.fit_vocabulary(docs, ["id"], max_features=20).collect()
     assert {r.term: (r.df, r.tf_total) for r in vocabulary} == {r.term: (r.df, r.tf_total) for r in totals}
     assert {r.term for r in totals} <= kept and len(kept) < counted.select("term").distinct().count() / 4
+
+
+@pytest.mark.parametrize("text, folded", [
+    ("각 가다 x", "각 가다 x"), ("é 가", "e 가"), ("ａ１①ﬁ", "a11fi"), ("\u1100\u1161", "가"), ("e\u0301", "e"), ("", ""), (None, None)])
+def test_accents_fold_and_hangul_stays_whole(text, folded):
+    assert FE._fold_one(text) == folded
