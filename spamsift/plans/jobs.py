@@ -172,7 +172,8 @@ def evaluate_job(scores: DataFrame, out_dir: str | None, group_cols: list[str] =
         write_metrics(E.classification_report(s, g), os.path.join(out_dir, "classification_report.json"))
         write_curves(s, out_dir, g)
         write_table(E.misclassified(s), os.path.join(out_dir, "misclassified.csv"), bom=True)
-        write_metrics(metrics, os.path.join(out_dir, "evaluation_results.json"))
+        path = write_metrics(metrics, os.path.join(out_dir, "evaluation_results.json"))
+        metrics = scores.sparkSession.read.schema(metrics.schema).json(path)
     return metrics
 
 
