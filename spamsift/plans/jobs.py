@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
@@ -320,14 +320,12 @@ def screening_throughput(model_path: str, traffic: DataFrame, history: str) -> D
     stops when the last probability is there.  Each message id counts once, by
     its first delivery.
     """
-    spark, counted, model = traffic.sparkSession, Observation("screening"), M.load_model(model_path)
+    spark, model = traffic.sparkSession, M.load_model(model_path)
     began = time.perf_counter()
     first = R.first_delivery(traffic.select("msg_id", "message", "received_at")).select("message")
-    scores = M.score(model, first).observe(
-        counted, F.count(F.lit(1)).alias("messages"), F.sum(F.coalesce(F.length("message"), F.lit(0))).alias("characters"))
-    scores.agg(F.sum("spam_probability")).collect()
+    messages, characters, _ = M.score(model, first).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.length("message")), F.lit(0)), F.sum("spam_probability")).first()
     seconds = time.perf_counter() - began
-    messages, characters = counted.get["messages"], counted.get["characters"] or 0
     row = spark.createDataFrame(
         [(messages, characters, seconds, messages / seconds, characters / seconds)],
         "messages bigint, characters bigint, seconds double, messages_per_s double, characters_per_s double")
