@@ -36,6 +36,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Fields may hold line breaks, so one task reads a whole CSV file: longer tables are written as more files.
+CSV_ROWS = 200_000
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Append tables by column name; absent columns are NULL, repeats kept."""
     if not batches:
@@ -64,7 +68,7 @@ def write_table(df: DataFrame, path: str, bom: bool = False, mode: str = "error"
     if bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    w = out.write.mode(mode)
+    w = out.write.mode(mode).option("maxRecordsPerFile", CSV_ROWS)
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             w = w.option(k, v)

@@ -48,3 +48,10 @@ def test_metrics_round_trip(spark):
     want = binary_metrics(read_table(spark, d, "model_scores"), ["model_name"])
     got = X.write_metrics_at(spark, d)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_long_tables_are_written_as_files_of_bounded_length(spark, tmp_path):
+    df = spark.range(X.CSV_ROWS * 2 + 1).coalesce(1)
+    X.write_table(df, str(tmp_path / "long.csv"))
+    assert len(list((tmp_path / "long.csv").glob("part-*"))) == 3
+    assert X.read_written_table(spark, str(tmp_path / "long.csv"), df.schema).distinct().count() == X.CSV_ROWS * 2 + 1
