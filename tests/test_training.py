@@ -8,7 +8,9 @@ import sys
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spamsift.operators import evaluate as E
 from spamsift.operators import models as M
@@ -103,3 +105,13 @@ def test_every_compared_model_beats_the_majority_class(spark, rows):
     labelled = rows.select("id", F.col("body").alias("message"), F.col("spam").alias("is_spam")).where("is_spam is not null")
     found = M.compare_models(spark, labelled, k=2, key_cols=["id"], partitions=2).where("metric = 'accuracy'").collect()
     assert {r.model for r in found} == set(M.COMPARED_MODELS) and all(2 / 3 < r["mean"] <= 1 for r in found)
+
+
+def test_norm_is_worked_out_once_per_message(spark):
+    """Terms see a finished norm: an aggregate inside their own function would run again for each of them."""
+    counts = spark.createDataFrame([(Vectors.sparse(3, {0: 1.0, 2: 2.0}),), (Vectors.sparse(3, {}),)], StructType([StructField("tf", VectorUDT())]))
+    weighted = M.TfIdfWeights(inputCol="tf", outputCol="features", idf=[3.0, 1.0, 2.0], sublinear=False).transform(counts)
+    assert weighted.columns == ["tf", "features"]
+    assert [list(r.features.toArray()) for r in weighted.collect()] == [[0.6, 0.0, 0.8], [0.0, 0.0, 0.0]]
+    plan = weighted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
