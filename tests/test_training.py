@@ -107,6 +107,11 @@ def test_every_compared_model_beats_the_majority_class(spark, rows):
     assert {r.model for r in found} == set(M.COMPARED_MODELS) and all(2 / 3 < r["mean"] <= 1 for r in found)
 
 
+def test_training_parts_grow_in_number_not_in_size(spark):
+    assert M.fit_partitions(spark.range(100)) == M.FIT_PARTITIONS
+    assert M.fit_partitions(spark.range(M.FIT_ROWS * 50 + 1)) == 51
+
+
 def test_norm_is_worked_out_once_per_message(spark):
     """Terms see a finished norm: an aggregate inside their own function would run again for each of them."""
     counts = spark.createDataFrame([(Vectors.sparse(3, {0: 1.0, 2: 2.0}),), (Vectors.sparse(3, {}),)], StructType([StructField("tf", VectorUDT())]))
