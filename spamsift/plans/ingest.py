@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spamsift.sources.workbooks import read_message_dir
 
 
-def ingest_message_workbooks(spark: SparkSession, folder: str, out_path: str, pattern: str = "*.xlsx",
+def ingest_message_workbooks(spark: SparkSession, folder: str | list[str], out_path: str, pattern: str = "*.xlsx",
                              relative_to: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read every matching workbook of ``folder``, write the rows as Parquet.
+    """Read every matching workbook of ``folder``, or of several, write the rows as Parquet.
 
     Returns (the written table read back, unreadable files with reasons).
     Fails when nothing matches or nothing loads.
