@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from spamsift.operators import forest
 from spamsift.operators.forest import SparseForest
 
 
@@ -45,3 +48,17 @@ def test_smaller_forest_is_the_beginning_of_a_larger_one(vectors):
 
     small, large = SparseForest(num_trees=8).fit_sizes(vectors, [3, 8])
     assert scores(small) == scores(SparseForest(num_trees=3).fit(vectors)) != scores(large)
+
+
+def test_small_steps_add_up_to_one_batch_of_counts(monkeypatch):
+    """However few messages one step looks up, a batch gives its counts once, not once per step."""
+    draw = random.Random(4)
+    found = [sorted(draw.sample(range(9), draw.randint(0, 5))) for _ in range(100)]
+    batch = pa.record_batch([pa.array(range(100)), pa.array([i % 2 for i in range(100)]), pa.array(found, pa.list_(pa.int32())),
+                             pa.array([[draw.random() for _ in terms] for terms in found], pa.list_(pa.float64()))],
+                            ["row", "label", "indices", "values"])
+    limits = np.vstack([np.zeros(9), np.full(9, 0.5), np.full((forest.BINS - 3, 9), np.inf)])
+    trees = forest.Trees.fresh(forest._mixed(np.arange(4)), np.arange(4), np.zeros((4, 2), np.int64))
+    whole = list(forest._level_counts(trees, 4, np.ones(4, bool), limits)([batch]))
+    monkeypatch.setattr(forest, "STEP_ROWS", 7)
+    assert list(forest._level_counts(trees, 4, np.ones(4, bool), limits)([batch, batch.slice(0, 0)])) == whole and len(whole) == 1
