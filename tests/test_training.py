@@ -112,6 +112,15 @@ def test_training_parts_grow_in_number_not_in_size(spark):
     assert M.fit_partitions(spark.range(M.FIT_ROWS * 50 + 1)) == 51
 
 
+def test_terms_for_the_vocabulary_lie_in_more_parts_as_the_table_grows(spark, monkeypatch):
+    parts, fit = [], M.FE.fit_vocabulary
+    monkeypatch.setattr(M, "FIT_ROWS", 10)
+    monkeypatch.setattr(M.FE, "fit_vocabulary", lambda docs, *more: parts.append(docs.rdd.getNumPartitions()) or fit(docs, *more))
+    messages = spark.range(300).select("id", F.concat(F.lit("word "), F.col("id") % 2).alias("message"))
+    assert [term for term, _ in M.fit_vocabulary(messages, ["id"])] == ["word", "0", "1", "word 0", "word 1"]
+    assert parts == [30]
+
+
 def test_norm_is_worked_out_once_per_message(spark):
     """Terms see a finished norm: an aggregate inside their own function would run again for each of them."""
     counts = spark.createDataFrame([(Vectors.sparse(3, {0: 1.0, 2: 2.0}),), (Vectors.sparse(3, {}),)], StructType([StructField("tf", VectorUDT())]))
