@@ -62,3 +62,6 @@ def test_small_steps_add_up_to_one_batch_of_counts(monkeypatch):
     whole = list(forest._level_counts(trees, 4, np.ones(4, bool), limits)([batch]))
     monkeypatch.setattr(forest, "STEP_ROWS", 7)
     assert list(forest._level_counts(trees, 4, np.ones(4, bool), limits)([batch, batch.slice(0, 0)])) == whole and len(whole) == 1
+    # So do the batches of one task: each count leaves it once, however many batches it reads.
+    parts = list(forest._level_counts(trees, 4, np.ones(4, bool), limits)([batch.slice(0, 40), batch.slice(40)]))
+    assert parts == whole
